@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number literal: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+DIGITS = 17
+
 
 def finite_or_null(x: Column) -> Column:
     """The value when finite; NaN and +/-infinity become null."""
@@ -27,29 +28,101 @@ def parse_finite_number(text: Column) -> Column:
     return finite_or_null(parse_number(text))
 
 
-def _g17(x: float) -> str | None:
-    if x is None or (isinstance(x, float) and math.isnan(x)):
-        return None
-    text = "%.17g" % x
-    mantissa, _, exponent = text.partition("e")
-    if exponent:
-        sign = exponent[0]
-        digits = exponent[1:].lstrip("0").rjust(2, "0")
-        return f"{mantissa}E{sign}{digits}"
-    return mantissa
+def _powers(base: int, count: int) -> Column:
+    # base**0 .. base**(count-1) as exact DECIMAL(38, 0) values, generated by rule.
+    return F.array(*[F.lit(Decimal(base**i)).cast("decimal(38,0)") for i in range(count)])
+
 
+_POW5 = 28   # 5**27 times a 53-bit mantissa stays below 10**38
+_POW2 = 127  # 2**126 is the largest power of two below 10**38
 
-@F.pandas_udf("string")
-def _format_g17(values: pd.Series) -> pd.Series:
-    return values.map(_g17, na_action="ignore")
 
+def _at(powers: Column, exponent: Column, count: int) -> Column:
+    # Exponents are clamped into the table so that no branch can fail; callers only
+    # use values whose exponent is inside it.
+    return F.element_at(powers, F.least(F.greatest(exponent + 1, F.lit(1)), F.lit(count)).cast("int"))
 
-def format_log_number(x: Column) -> Column:
-    """Write a double as the capture log does: 17 significant digits, no trailing zeros.
 
-    Null and non-finite values are written `NA`. The 17-digit text needs the exact
-    binary value of the double, which no built-in Spark formatter exposes (they all
-    start from the shortest round-trip digits), so this one step runs as an
-    Arrow-batched pandas function.
+def _with_scaled(df: DataFrame, t: str, s_col: str, out: str) -> DataFrame:
+    """Add `out` = round_half_even(mantissa * 2**(k - 52) * 10**s), computed exactly in DECIMAL(38).
+
+    Each step is its own column, so no expression repeats another's subtree.
+    """
+    m, k, s = F.col(t + "m"), F.col(t + "k"), F.col(s_col)
+    df = df.withColumns({
+        t + "a": m * _at(_powers(5, _POW5), s, _POW5),
+        t + "p": k - F.lit(52) + s,
+    })
+    a, p = F.col(t + "a"), F.col(t + "p")
+    df = df.withColumns({t + "div": _at(_powers(2, _POW2), -p, _POW2), t + "up": a * _at(_powers(2, _POW2), p, _POW2)})
+    div = F.col(t + "div")
+    df = df.withColumn(t + "r", a % div)
+    r = F.col(t + "r")
+    df = df.withColumn(t + "q", ((a - r) / div).cast("decimal(38,0)"))
+    q = F.col(t + "q")
+    twice = r * F.lit(2)
+    carry = (twice > div) | ((twice == div) & ((q % 2) == 1))
+    return df.withColumn(out, F.when(p >= 0, F.col(t + "up")).otherwise(q + carry.cast("int")).cast("decimal(38,0)"))
+
+
+def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add `out`: the double column `source` written as the capture log does.
+
+    The log writes 17 significant digits with no trailing zeros ("G17"): fixed
+    point for decimal exponents -5 < e < 17, else `d.dddE+xx`; null and
+    non-finite values are `NA`. The digits are those of the double's exact
+    binary value, rounded half-even, so 870.4 is written 870.39999999999998 (the
+    JVM's own formatters pad the shortest digits with zeros instead). The exact
+    value is scaled in DECIMAL(38) arithmetic, which covers magnitudes from
+    1e-10 to 1e17; outside that range (no price or size comes near it) the
+    shortest round-trip text is written instead.
     """
-    return F.coalesce(_format_g17(finite_or_null(x)), F.lit("NA"))
+    t = f"__{out}_"
+    v = finite_or_null(F.col(source))
+    df = df.withColumn(t + "v", v)
+    v = F.col(t + "v")
+    in_range = (F.abs(v) >= F.lit(1e-10)) & (F.abs(v) < F.lit(1e17))
+    df = df.withColumn(t + "abs", F.when(in_range, F.abs(v)).otherwise(F.lit(1.0)))
+    a = F.col(t + "abs")
+    df = df.withColumn(t + "k0", F.floor(F.log2(a)))
+    k0 = F.col(t + "k0")
+    df = df.withColumn(t + "k", F.when(F.pow(F.lit(2.0), k0) > a, k0 - 1)
+                       .when(F.pow(F.lit(2.0), k0 + 1) <= a, k0 + 1).otherwise(k0))
+    k = F.col(t + "k")
+    df = df.withColumns({
+        t + "m": (a / F.pow(F.lit(2.0), k - 52)).cast("long").cast("decimal(20,0)"),
+        # log10 may round up next to a power of ten; the digit count check below
+        # corrects s by one either way, within the range the tables cover.
+        t + "s0": F.least(F.greatest(F.lit(DIGITS - 1) - F.floor(F.log10(a)), F.lit(0)), F.lit(_POW5 - 2)),
+    })
+    df = _with_scaled(df, t, t + "s0", t + "q0")
+    n0 = F.length(F.col(t + "q0").cast("string"))
+    s0 = F.col(t + "s0")
+    df = df.withColumn(t + "s", F.when(n0 == DIGITS, s0).when(n0 > DIGITS, s0 - 1).otherwise(s0 + 1))
+    df = _with_scaled(df, t, t + "s", t + "q")
+    df = df.withColumns({
+        t + "digits": F.col(t + "q").cast("string"),
+        t + "e": F.lit(DIGITS - 1) - F.col(t + "s"),
+    })
+    digits, e = F.col(t + "digits"), F.col(t + "e")
+
+    def strip(col: Column) -> Column:
+        return F.regexp_replace(col, "0+$", "")
+
+    int_part = F.substring(digits, 1, (e + 1).cast("int"))
+    frac = strip(F.substring(digits, (e + 2).cast("int"), DIGITS))
+    fixed_pos = F.when(frac == "", int_part).otherwise(F.concat(int_part, F.lit("."), frac))
+    fixed_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), (-e - 1).cast("int")), strip(digits))
+    tail = strip(F.substring(digits, 2, DIGITS))
+    sci = F.concat(
+        F.substring(digits, 1, 1),
+        F.when(tail == "", F.lit("")).otherwise(F.concat(F.lit("."), tail)),
+        F.lit("E"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("-")),
+        F.lpad(F.abs(e).cast("string"), 2, "0"),
+    )
+    body = F.when((e >= 0) & (e < DIGITS), fixed_pos).when((e < 0) & (e > -5), fixed_neg).otherwise(sci)
+    signed = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body)
+    zero = F.when(v.cast("string").startswith("-"), F.lit("-0")).otherwise(F.lit("0"))
+    text = F.when(v == 0, zero).when(in_range, signed).otherwise(v.cast("string"))
+    df = df.withColumn(out, F.coalesce(text, F.lit("NA")))
+    return df.drop(*[c for c in df.columns if c.startswith(t)])

@@ -29,6 +29,7 @@ _TYPES = {
 TRADE_TICKS = _schema(
     "utc_now timestamp, symbol string, price double, size double, side string, source_file string, row_in_file bigint"
 )
+QUOTE_LOG = _schema("utc_now timestamp, symbol string, quote_dump string")
 QUOTE_DUMPS = _schema("utc_now timestamp, symbol string, quote_dump string, source_file string, row_in_file bigint")
 SESSION_EVENTS = _schema("utc_now timestamp, event string, details string, source_file string, row_in_file bigint")
 RAW_LOG_LINES = _schema("file_name string, line_no bigint, line string")

@@ -1,0 +1,47 @@
+"""A keyed table kept current from a stream's micro-batches.
+
+Each micro-batch of an update-mode aggregation carries the full current value of
+every key it touched. The batch is written to its own `batch_id=<n>` folder,
+replacing that folder if the batch is retried after a failure, so a rerun never
+doubles a row. Reading takes, per key, the row of the highest batch. Old
+batches can be compacted by rewriting the current view; nothing here needs a
+table format beyond Parquet.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class UpsertLog:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's updated rows; idempotent per batch id."""
+        (rows.select(*self.schema.fieldNames())
+         .write.mode("overwrite").option("compression", "zstd")
+         .parquet(f"{self.path}/batch_id={batch_id}"))
+
+    def history(self) -> DataFrame:
+        """Every stored version of every key, with its batch id."""
+        schema = StructType(list(self.schema.fields)).add("batch_id", "long")
+        try:
+            return self.spark.read.schema(schema).parquet(self.path)
+        except Exception as err:  # nothing written yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def current(self) -> DataFrame:
+        """The latest version of each key."""
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = self.history().groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
+        )
+        return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
