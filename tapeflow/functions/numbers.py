@@ -12,6 +12,11 @@ NUMBER_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 DIGITS = 17
 
+# Fast path bounds: multiples of 2**-10 below 2**22 print exactly from their shortest text.
+SHORT_FRACTION_DIGITS = 10
+SHORT_SCALE = 2**SHORT_FRACTION_DIGITS
+SHORT_LIMIT = 2**22
+
 
 def finite_or_null(x: Column) -> Column:
     """The value when finite; NaN and +/-infinity become null."""
@@ -82,7 +87,13 @@ def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
     df = df.withColumn(t + "v", v)
     v = F.col(t + "v")
     in_range = (F.abs(v) >= F.lit(1e-10)) & (F.abs(v) < F.lit(1e17))
-    df = df.withColumn(t + "abs", F.when(in_range, F.abs(v)).otherwise(F.lit(1.0)))
+    # Short binary fractions below 2**22 (quarter ticks, whole sizes) have an exact
+    # decimal form of at most 17 digits, which is also their shortest text.
+    scaled = F.abs(v) * F.lit(float(SHORT_SCALE))
+    short = (F.abs(v) < F.lit(float(SHORT_LIMIT))) & (scaled == F.floor(scaled))
+    df = df.withColumn(t + "short", F.coalesce(short, F.lit(False)))
+    short = F.col(t + "short")
+    df = df.withColumn(t + "abs", F.when(in_range & ~short, F.abs(v)))
     a = F.col(t + "abs")
     df = df.withColumn(t + "k0", F.floor(F.log2(a)))
     k0 = F.col(t + "k0")
@@ -123,6 +134,8 @@ def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
     body = F.when((e >= 0) & (e < DIGITS), fixed_pos).when((e < 0) & (e > -5), fixed_neg).otherwise(sci)
     signed = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body)
     zero = F.when(v.cast("string").startswith("-"), F.lit("-0")).otherwise(F.lit("0"))
-    text = F.when(v == 0, zero).when(in_range, signed).otherwise(v.cast("string"))
+    exact = F.regexp_replace(F.abs(v).cast(f"decimal(18,{SHORT_FRACTION_DIGITS})").cast("string"), r"\.?0+$", "")
+    fast = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), exact)
+    text = F.when(v == 0, zero).when(short, fast).when(in_range, signed).otherwise(v.cast("string"))
     df = df.withColumn(out, F.coalesce(text, F.lit("NA")))
     return df.drop(*[c for c in df.columns if c.startswith(t)])

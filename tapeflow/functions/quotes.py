@@ -6,10 +6,10 @@ Only the first run of adjacent `Bid=, BidSize=, Ask=, AskSize=` fields counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeflow.functions.numbers import finite_or_null, parse_finite_number
+from tapeflow.functions.numbers import finite_or_null, parse_finite_number, parse_number
 
 # The four adjacent book fields; spaces may follow each comma. The last value also
 # stops at a space or the closing brace of the older layout `AskSize=n }`.
@@ -23,13 +23,36 @@ def quote_parsed(dump: Column) -> Column:
     return F.coalesce(dump.rlike(QUOTE_PATTERN), F.lit(False))
 
 
+BOOK_FIELDS = ["bid", "bid_size", "ask", "ask_size"]
+
+
+def with_book_fields(df: DataFrame, dump: str = "quote_dump") -> DataFrame:
+    """Add bid, bid_size, ask, ask_size (finite numbers, else null) and `parsed` from a dump column.
+
+    The pattern is matched once per field and each number is validated from
+    that one match; the steps are separate columns so no regex runs twice.
+    """
+    text = F.col(dump)
+    df = df.withColumns({
+        "parsed": quote_parsed(text),
+        **{f"__{name}_text": F.regexp_extract(text, QUOTE_PATTERN, i + 1) for i, name in enumerate(BOOK_FIELDS)},
+    })
+    df = df.withColumns({f"__{name}_num": parse_number(F.col(f"__{name}_text")) for name in BOOK_FIELDS})
+    df = df.withColumns({
+        name: F.when(F.col("parsed"), finite_or_null(F.col(f"__{name}_num"))) for name in BOOK_FIELDS
+    })
+    return df.drop(*[f"__{name}_{part}" for name in BOOK_FIELDS for part in ("text", "num")])
+
+
 def quote_book_columns(dump: Column) -> dict[str, Column]:
-    """bid, bid_size, ask and ask_size parsed from a dump; finite numbers only, else null."""
+    """bid, bid_size, ask and ask_size parsed from a dump, as single expressions.
+
+    Prefer `with_book_fields` on large inputs; it matches the pattern fewer times.
+    """
     parsed = quote_parsed(dump)
-    names = ["bid", "bid_size", "ask", "ask_size"]
     return {
         name: F.when(parsed, parse_finite_number(F.regexp_extract(dump, QUOTE_PATTERN, i + 1)))
-        for i, name in enumerate(names)
+        for i, name in enumerate(BOOK_FIELDS)
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeflow.functions.quotes import book_imbalance, quote_book_columns, quote_parsed, spread
+from tapeflow.functions.quotes import book_imbalance, spread, with_book_fields
 from tapeflow.functions.timecols import minute_floor
 
 KEY = ["symbol", "minute"]
@@ -13,12 +13,7 @@ KEY = ["symbol", "minute"]
 
 def quote_fields(quotes: DataFrame) -> DataFrame:
     """One row per logged quote with bid, sizes, ask, spread, imbalance and a parsed flag."""
-    book = quote_book_columns(F.col("quote_dump"))
-    rows = quotes.select(
-        "source_file", "row_in_file", "utc_now", "symbol",
-        *[col.alias(name) for name, col in book.items()],
-        quote_parsed(F.col("quote_dump")).alias("parsed"),
-    )
+    rows = with_book_fields(quotes.select("source_file", "row_in_file", "utc_now", "symbol", "quote_dump"))
     return rows.select(
         "source_file", "row_in_file", "utc_now", "symbol", "bid", "bid_size", "ask", "ask_size",
         spread(F.col("bid"), F.col("ask")).alias("spread"),
@@ -54,9 +49,5 @@ def quote_pressure_1m(quotes: DataFrame, symbol: str | None = None) -> DataFrame
     rows = quotes.where(F.col("symbol").isNotNull() & F.col("utc_now").isNotNull())
     if symbol:
         rows = rows.where(F.col("symbol") == F.lit(symbol))
-    book = quote_book_columns(F.col("quote_dump"))
-    rows = rows.select(
-        "symbol", minute_floor(F.col("utc_now")).alias("minute"),
-        *[col.alias(name) for name, col in book.items()],
-    )
+    rows = with_book_fields(rows.select("symbol", minute_floor(F.col("utc_now")).alias("minute"), "quote_dump"))
     return pressure_from_book(rows)

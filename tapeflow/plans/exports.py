@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.functions.quotes import quote_book_columns, quote_parsed
+from tapeflow.functions.quotes import with_book_fields
 from tapeflow.functions.text import symbol_key
 from tapeflow.operators import minute_table as mt
 from tapeflow.operators import rawlog
@@ -85,12 +85,8 @@ def quote_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out = new_work_dir(spark, "quote-roundtrip")
     capture_quotes(read_table(spark, data_dir, "quote_feed")).write.parquet(out)
-    stored = spark.read.parquet(out)
-    book = quote_book_columns(F.col("quote_dump"))
-    return stored.select(
-        "utc_now", "symbol", *[col.alias(name) for name, col in book.items()],
-        quote_parsed(F.col("quote_dump")).alias("parsed"),
-    )
+    stored = with_book_fields(spark.read.parquet(out))
+    return stored.select("utc_now", "symbol", "bid", "bid_size", "ask", "ask_size", "parsed")
 
 
 def symbol_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeflow.operators import bars as bars_ops
 from tapeflow.operators import coverage, minute_table as mt, quotes, ranking, report, speed, stats
-from tapeflow.session import use_utc
+from tapeflow.session import checkpoint_root, use_utc
 from tapeflow.sources.lake import read_table, require_rows
 
 
@@ -79,36 +79,46 @@ def quote_pressure_1m(
 
 
 def minute_table(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
-    """The 30-column minute table (unordered; see `tapeflow.plans.datasets` for the exports)."""
+    """The 30-column minute table (unordered; see `tapeflow.plans.exports` for the exports)."""
     use_utc(spark)
     ticks = trade_ticks(spark, data_dir)
     quote_rows = read_table(spark, data_dir, "quote_dumps")
     return mt.minute_table(ticks, quote_rows, symbol)
 
 
+def reused_minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute table computed once and checkpointed, for jobs that read it several times.
+
+    The checkpoint is written to the shared checkpoint folder, so it also cuts the
+    lineage back to the ticks and quotes.
+    """
+    checkpoint_root(spark)
+    return minute_table(spark, data_dir).checkpoint(eager=True)
+
+
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled summary statistics of the ten minute-table measures."""
-    return stats.summary_stats(minute_table(spark, data_dir))
+    return stats.summary_stats(reused_minute_table(spark, data_dir))
 
 
 def summary_stats_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics per symbol."""
-    return stats.summary_stats(minute_table(spark, data_dir), by=["symbol"])
+    return stats.summary_stats(reused_minute_table(spark, data_dir), by=["symbol"])
 
 
 def approx_summary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded-error deciles per symbol for long histories."""
-    return stats.approx_summary_quantiles(minute_table(spark, data_dir), by=["symbol"])
+    return stats.approx_summary_quantiles(reused_minute_table(spark, data_dir), by=["symbol"])
 
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled market report."""
-    return report.market_report(minute_table(spark, data_dir))
+    return report.market_report(reused_minute_table(spark, data_dir))
 
 
 def market_report_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market report per symbol."""
-    return report.market_report(minute_table(spark, data_dir), by=["symbol"])
+    return report.market_report(reused_minute_table(spark, data_dir), by=["symbol"])
 
 
 def top_volume_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeflow.functions.quotes import quote_book_columns
+from tapeflow.functions.quotes import with_book_fields
 from tapeflow.functions.timecols import minute_floor
 from tapeflow.operators.bars import KEY, bars_from_levels, levels_with_order, with_cvd
 from tapeflow.operators.quotes import pressure_from_book
@@ -43,9 +43,8 @@ def start_trade_speed(ticks: DataFrame, store: str, checkpoint: str, spark: Spar
 def quote_book_rows(quotes: DataFrame) -> DataFrame:
     """(symbol, minute, bid, bid_size, ask, ask_size) of logged quotes with a symbol and a time."""
     rows = quotes.where(F.col("symbol").isNotNull() & F.col("utc_now").isNotNull())
-    book = quote_book_columns(F.col("quote_dump"))
-    return rows.select("symbol", minute_floor(F.col("utc_now")).alias("minute"),
-                       *[col.alias(name) for name, col in book.items()])
+    rows = rows.select("symbol", minute_floor(F.col("utc_now")).alias("minute"), "quote_dump")
+    return with_book_fields(rows).drop("quote_dump", "parsed")
 
 
 def start_quote_pressure(quotes: DataFrame, store: str, checkpoint: str, spark: SparkSession,
