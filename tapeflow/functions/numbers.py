@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,41 +31,31 @@ def parse_finite_number(text: Column) -> Column:
     return finite_or_null(parse_number(text))
 
 
-def _powers(base: int, count: int) -> Column:
-    # base**0 .. base**(count-1) as exact DECIMAL(38, 0) values, generated by rule.
-    return F.array(*[F.lit(Decimal(base**i)).cast("decimal(38,0)") for i in range(count)])
-
-
-_POW5 = 28   # 5**27 times a 53-bit mantissa stays below 10**38
-_POW2 = 127  # 2**126 is the largest power of two below 10**38
-
-
-def _at(powers: Column, exponent: Column, count: int) -> Column:
-    # Exponents are clamped into the table so that no branch can fail; callers only
-    # use values whose exponent is inside it.
-    return F.element_at(powers, F.least(F.greatest(exponent + 1, F.lit(1)), F.lit(count)).cast("int"))
+_SPLIT = float(2**27 + 1)  # Veltkamp split constant for 53-bit doubles
+EXACT_LOW, EXACT_HIGH = 1e-5, 1e17  # 17-digit products need 10**s with s <= 22, exact in a double
 
 
-def _with_scaled(df: DataFrame, t: str, s_col: str, out: str) -> DataFrame:
-    """Add `out` = round_half_even(mantissa * 2**(k - 52) * 10**s), computed exactly in DECIMAL(38).
+def _with_rounded_digits(df: DataFrame, t: str, x: Column, s: Column, out: str) -> DataFrame:
+    """Add `out` = round_half_even(x * 10**s) when that has 17 digits (else null), and `out`_low.
 
-    Each step is its own column, so no expression repeats another's subtree.
+    10**s is exact for s <= 22. Dekker's product gives p = fl(x * 10**s) and the
+    exact error e, so the product is p + e; with p >= 1e16 > 2**53, p is an even
+    integer and the rounded product is p + rint(e), ties to even.
     """
-    m, k, s = F.col(t + "m"), F.col(t + "k"), F.col(s_col)
-    df = df.withColumns({
-        t + "a": m * _at(_powers(5, _POW5), s, _POW5),
-        t + "p": k - F.lit(52) + s,
-    })
-    a, p = F.col(t + "a"), F.col(t + "p")
-    df = df.withColumns({t + "div": _at(_powers(2, _POW2), -p, _POW2), t + "up": a * _at(_powers(2, _POW2), p, _POW2)})
-    div = F.col(t + "div")
-    df = df.withColumn(t + "r", a % div)
-    r = F.col(t + "r")
-    df = df.withColumn(t + "q", ((a - r) / div).cast("decimal(38,0)"))
-    q = F.col(t + "q")
-    twice = r * F.lit(2)
-    carry = (twice > div) | ((twice == div) & ((q % 2) == 1))
-    return df.withColumn(out, F.when(p >= 0, F.col(t + "up")).otherwise(q + carry.cast("int")).cast("decimal(38,0)"))
+    y = F.pow(F.lit(10.0), s)
+    df = df.withColumns({t + "x": x, t + "y": y})
+    x, y = F.col(t + "x"), F.col(t + "y")
+    df = df.withColumns({t + "xc": F.lit(_SPLIT) * x, t + "yc": F.lit(_SPLIT) * y, t + "p": x * y})
+    df = df.withColumns({t + "xh": F.col(t + "xc") - (F.col(t + "xc") - x),
+                         t + "yh": F.col(t + "yc") - (F.col(t + "yc") - y)})
+    xh, yh, p = F.col(t + "xh"), F.col(t + "yh"), F.col(t + "p")
+    xl, yl = x - xh, y - yh
+    df = df.withColumn(t + "e", (((xh * yh - p) + xh * yl) + xl * yh) + xl * yl)
+    e = F.col(t + "e")
+    low = (p < F.lit(1e16)) | ((p == F.lit(1e16)) & (e < 0))
+    high = (p > F.lit(1e17)) | ((p == F.lit(1e17)) & (e >= 0))
+    q = p.cast("long") + F.rint(e).cast("long")
+    return df.withColumns({out: F.when(~low & ~high, q), out + "_low": low})
 
 
 def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
@@ -77,48 +65,44 @@ def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
     point for decimal exponents -5 < e < 17, else `d.dddE+xx`; null and
     non-finite values are `NA`. The digits are those of the double's exact
     binary value, rounded half-even, so 870.4 is written 870.39999999999998 (the
-    JVM's own formatters pad the shortest digits with zeros instead). The exact
-    value is scaled in DECIMAL(38) arithmetic, which covers magnitudes from
-    1e-10 to 1e17; outside that range (no price or size comes near it) the
-    shortest round-trip text is written instead.
+    JVM's own formatters pad the shortest digits with zeros instead).
+
+    Short binary fractions (quarter ticks, whole sizes) print their exact decimal
+    form, which is also their shortest text. Other magnitudes from 1e-5 to 1e17
+    are multiplied by a power of ten in exact double-double arithmetic. Outside
+    that range, which no price or size comes near, the shortest round-trip text
+    is written.
     """
     t = f"__{out}_"
     v = finite_or_null(F.col(source))
     df = df.withColumn(t + "v", v)
     v = F.col(t + "v")
-    in_range = (F.abs(v) >= F.lit(1e-10)) & (F.abs(v) < F.lit(1e17))
-    # Short binary fractions below 2**22 (quarter ticks, whole sizes) have an exact
-    # decimal form of at most 17 digits, which is also their shortest text.
-    scaled = F.abs(v) * F.lit(float(SHORT_SCALE))
-    short = (F.abs(v) < F.lit(float(SHORT_LIMIT))) & (scaled == F.floor(scaled))
-    df = df.withColumn(t + "short", F.coalesce(short, F.lit(False)))
-    short = F.col(t + "short")
-    df = df.withColumn(t + "abs", F.when(in_range & ~short, F.abs(v)))
-    a = F.col(t + "abs")
-    df = df.withColumn(t + "k0", F.floor(F.log2(a)))
-    k0 = F.col(t + "k0")
-    df = df.withColumn(t + "k", F.when(F.pow(F.lit(2.0), k0) > a, k0 - 1)
-                       .when(F.pow(F.lit(2.0), k0 + 1) <= a, k0 + 1).otherwise(k0))
-    k = F.col(t + "k")
-    df = df.withColumns({
-        t + "m": (a / F.pow(F.lit(2.0), k - 52)).cast("long").cast("decimal(20,0)"),
-        # log10 may round up next to a power of ten; the digit count check below
-        # corrects s by one either way, within the range the tables cover.
-        t + "s0": F.least(F.greatest(F.lit(DIGITS - 1) - F.floor(F.log10(a)), F.lit(0)), F.lit(_POW5 - 2)),
-    })
-    df = _with_scaled(df, t, t + "s0", t + "q0")
-    n0 = F.length(F.col(t + "q0").cast("string"))
-    s0 = F.col(t + "s0")
-    df = df.withColumn(t + "s", F.when(n0 == DIGITS, s0).when(n0 > DIGITS, s0 - 1).otherwise(s0 + 1))
-    df = _with_scaled(df, t, t + "s", t + "q")
+    av = F.abs(v)
+    scaled = av * F.lit(float(SHORT_SCALE))
+    short = F.coalesce((av < F.lit(float(SHORT_LIMIT))) & (scaled == F.floor(scaled)), F.lit(False))
+    exact = (av >= F.lit(EXACT_LOW)) & (av < F.lit(EXACT_HIGH))
+    df = df.withColumns({t + "short": short, t + "exact": F.coalesce(exact, F.lit(False))})
+    short, exact = F.col(t + "short"), F.col(t + "exact")
+    mid = F.when(exact & ~short, av)
+    s0 = F.least(F.greatest(F.lit(DIGITS - 1) - F.floor(F.log10(mid)), F.lit(0)), F.lit(22))
+    df = df.withColumns({t + "mid": mid, t + "s0": F.when(mid.isNotNull(), s0)})
+    mid, s0 = F.col(t + "mid"), F.col(t + "s0")
+    # log10 can be one off next to a power of ten; one more product fixes s.
+    df = _with_rounded_digits(df, t + "a", mid, s0, t + "q0")
+    s1 = F.when(F.col(t + "q0").isNull(), F.when(F.col(t + "q0_low"), s0 + 1).otherwise(s0 - 1))
+    df = df.withColumn(t + "s1", s1)
+    df = _with_rounded_digits(df, t + "b", mid, F.col(t + "s1"), t + "q1")
+    q = F.coalesce(F.col(t + "q0"), F.col(t + "q1"))
+    # A product that rounds up to 10**17 is written as 1 followed by zeros, one exponent higher.
+    carry = q >= F.lit(10**DIGITS)
     df = df.withColumns({
-        t + "digits": F.col(t + "q").cast("string"),
-        t + "e": F.lit(DIGITS - 1) - F.col(t + "s"),
+        t + "digits": F.when(carry, F.lit("1" + "0" * (DIGITS - 1))).otherwise(q.cast("string")),
+        t + "e": F.lit(DIGITS - 1) - F.coalesce(F.col(t + "s1"), s0) + carry.cast("int"),
     })
     digits, e = F.col(t + "digits"), F.col(t + "e")
 
     def strip(col: Column) -> Column:
-        return F.regexp_replace(col, "0+$", "")
+        return F.rtrim(col, F.lit("0"))
 
     int_part = F.substring(digits, 1, (e + 1).cast("int"))
     frac = strip(F.substring(digits, (e + 2).cast("int"), DIGITS))
@@ -132,10 +116,13 @@ def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
         F.lpad(F.abs(e).cast("string"), 2, "0"),
     )
     body = F.when((e >= 0) & (e < DIGITS), fixed_pos).when((e < 0) & (e > -5), fixed_neg).otherwise(sci)
-    signed = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body)
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     zero = F.when(v.cast("string").startswith("-"), F.lit("-0")).otherwise(F.lit("0"))
-    exact = F.regexp_replace(F.abs(v).cast(f"decimal(18,{SHORT_FRACTION_DIGITS})").cast("string"), r"\.?0+$", "")
-    fast = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), exact)
-    text = F.when(v == 0, zero).when(short, fast).when(in_range, signed).otherwise(v.cast("string"))
+    # The JVM writes numbers from 1e-3 to 1e7 in plain notation ("7150.75", "2.0").
+    plain = F.regexp_replace(av.cast("string"), r"\.0$", "")
+    short_text = F.when(av >= F.lit(1e-3), plain).otherwise(
+        F.regexp_replace(av.cast(f"decimal(18,{SHORT_FRACTION_DIGITS})").cast("string"), r"\.?0+$", ""))
+    text = (F.when(v == 0, zero).when(short, F.concat(sign, short_text))
+            .when(exact, F.concat(sign, body)).otherwise(v.cast("string")))
     df = df.withColumn(out, F.coalesce(text, F.lit("NA")))
     return df.drop(*[c for c in df.columns if c.startswith(t)])

@@ -9,8 +9,8 @@ from tapeflow.functions.quotes import with_book_fields
 from tapeflow.functions.text import symbol_key
 from tapeflow.operators import minute_table as mt
 from tapeflow.operators import rawlog
-from tapeflow.plans.features import quote_dumps, trade_ticks
-from tapeflow.session import new_work_dir, use_utc
+from tapeflow.plans.features import trade_ticks
+from tapeflow.session import checkpoint_root, new_work_dir, use_utc
 from tapeflow.sources.lake import read_table
 from tapeflow.sources.rawfiles import read_log_lines, write_log_files
 from tapeflow.streaming.capture import capture_quotes
@@ -45,6 +45,13 @@ def sequential_dataset(spark: SparkSession, data_dir: str, symbol: str | None =
 
 
 def _export(spark: SparkSession, lines: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
+    """Write the lines as log files and return them, computing them only once.
+
+    The lines are checkpointed to the shared checkpoint folder first; the files
+    and the returned DataFrame both read that copy.
+    """
+    checkpoint_root(spark)
+    lines = lines.checkpoint(eager=True)
     write_log_files(lines, out_dir or new_work_dir(spark, purpose))
     return lines
 

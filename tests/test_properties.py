@@ -82,7 +82,7 @@ def g17(x):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.floats(min_value=1e-9, max_value=1e16, allow_nan=False), min_size=1, max_size=300))
+@given(st.lists(st.floats(min_value=1e-5, max_value=1e16, allow_nan=False), min_size=1, max_size=300))
 def test_log_number_text_is_17_significant_digits(spark, values):
     values = values + [-v for v in values[:20]] + [870.4, 7150.75, 2.0, 0.0, float("nan"), float("inf")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
