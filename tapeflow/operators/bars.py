@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeflow.functions.timecols import minute_floor
 from tapeflow.operators.windows import running_sum
+from tapeflow.session import materialize
 from tapeflow.schemas import BAR_COLUMNS
 
 KEY = ["symbol", "minute"]
@@ -92,14 +93,21 @@ def bars_from_levels(levels: DataFrame, extra_aggs: tuple[Column, ...] = ()) ->
     return bars.withColumn("delta_contracts", F.col("contracts_buy") - F.col("contracts_sell"))
 
 
-def with_cvd(bars: DataFrame) -> DataFrame:
-    """Add cvd_contracts, the running delta per symbol in minute order, never reset."""
+def with_cvd(bars: DataFrame, materialized: bool = False) -> DataFrame:
+    """Add cvd_contracts, the running delta per symbol in minute order, never reset.
+
+    The running sum reads the bars twice (per-day sums and day offsets). With
+    `materialized`, bars computed from ticks are checkpointed first, so the ticks
+    are aggregated once; bars read from storage need no checkpoint.
+    """
+    if materialized:
+        bars = materialize(bars)
     return running_sum(bars, ["symbol"], "minute", "delta_contracts", "cvd_contracts")
 
 
 def bars_1m(ticks: DataFrame, symbol: str | None = None) -> DataFrame:
     """One-minute bars per symbol: OHLC, volumes, delta, CVD, extremes, POC and levels."""
-    return with_cvd(bars_from_levels(levels_with_order(ticks, symbol))).select(*BAR_COLUMNS)
+    return with_cvd(bars_from_levels(levels_with_order(ticks, symbol)), materialized=True).select(*BAR_COLUMNS)
 
 
 def ticks_at_extremes(ticks: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from tapeflow.operators.speed import LARGE_TRADE
 from tapeflow.schemas import MINUTE_TABLE_COLUMNS
 
 
-def bars_with_speed(ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE) -> DataFrame:
+def bars_with_speed(
+    ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE, cvd: bool = True
+) -> DataFrame:
     """Bars with cumulative delta plus the four trade-speed measures, from one pass over the ticks.
 
     Speed needs only counts and sums that the footprint levels can carry, so the
@@ -32,7 +34,7 @@ def bars_with_speed(ticks: DataFrame, symbol: str | None = None, large_trade: fl
         F.col("contracts_total").alias("contracts_total_right"),
         F.col("large").alias("large_trades_count"),
     )
-    return with_cvd(bars)
+    return with_cvd(bars, materialized=True) if cvd else bars
 
 
 def minute_table(

@@ -61,7 +61,7 @@ def upsert_minutes(
     if touched.isEmpty():
         return False
     stored = spark.read.parquet(store)
-    fresh = recompute(touched).drop("cvd_contracts")
+    fresh = recompute(touched)
     first = touched.groupBy("symbol").agg(F.min("minute").alias("__first"))
     affected = stored.join(first, "symbol")
     later = (affected.where(F.col("minute") >= F.col("__first"))
@@ -96,8 +96,8 @@ def refresh_bars(spark: SparkSession, store: str, lake_ticks: DataFrame, new_tic
     ticks = lake_ticks.unionByName(new_ticks)
 
     def recompute(keys: DataFrame) -> DataFrame:
-        rows = _in_keys(ticks, keys)
-        return bar_ops.with_cvd(bar_ops.bars_from_levels(bar_ops.levels_with_order(rows))).select(*BAR_COLUMNS)
+        bars = bar_ops.bars_from_levels(bar_ops.levels_with_order(_in_keys(ticks, keys)))
+        return bars.select(*[c for c in BAR_COLUMNS if c != "cvd_contracts"])
 
     return upsert_minutes(spark, store, BAR_COLUMNS, _keys(new_ticks), recompute, staging)
 
@@ -112,9 +112,9 @@ def refresh_minute_table(
     touched = _keys(new_ticks).unionByName(_keys(new_quotes)).distinct()
 
     def recompute(keys: DataFrame) -> DataFrame:
-        bars = mt.bars_with_speed(_in_keys(ticks, keys))
+        bars = mt.bars_with_speed(_in_keys(ticks, keys), cvd=False)
         pressure = quote_pressure_1m(_in_keys(quotes, keys))
-        return bars.join(pressure, KEY, "left").select(*MINUTE_TABLE_COLUMNS)
+        return bars.join(pressure, KEY, "left").select(*[c for c in MINUTE_TABLE_COLUMNS if c != "cvd_contracts"])
 
     return upsert_minutes(spark, store, MINUTE_TABLE_COLUMNS, touched, recompute, staging)
 

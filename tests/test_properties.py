@@ -116,10 +116,20 @@ def test_no_python_udf_in_feature_plans(spark, sf_small):
 
 
 def test_symbol_filter_reaches_the_scan(spark, sf_small):
+    from tapeflow.operators.bars import levels_with_order
     from tapeflow.plans import features
 
-    plan = features.bars_1m(spark, sf_small, symbol="/MQXH26:XFTA")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(symbol), IsNotNull(utc_now), EqualTo(symbol,/MQXH26:XFTA)]" in plan
+    ticks = features.trade_ticks(spark, sf_small)
+    for df in (levels_with_order(ticks, "/MQXH26:XFTA"), features.footprint_1m(spark, sf_small, "/MQXH26:XFTA")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(symbol), IsNotNull(utc_now), EqualTo(symbol,/MQXH26:XFTA)]" in plan
+
+
+def test_bars_aggregate_the_ticks_once(spark, sf_small):
+    from tapeflow.plans import features
+
+    plan = features.bars_1m(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "trade_ticks" not in plan  # the running delta reads checkpointed bars, not the ticks again
 
 
 def test_bars_read_only_needed_columns(spark, sf_small):
