@@ -38,6 +38,7 @@ def nearest_rank_quantiles(
     """Per group: n (non-null values) and, for each name in `probs`, the exact nearest-rank quantile.
 
     Null values are ignored; groups whose values are all null are not in the result.
+    With no group columns all rows form one group and the result is one row.
     """
     rows = values.where(F.col(value_col).isNotNull())
     counted = rows.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__cnt"))
@@ -54,12 +55,17 @@ def nearest_rank_quantiles(
         "__slice", F.coalesce(F.sum("__slice_rows").over(before), F.lit(0)).alias("__slice_offset")
     )
 
-    # One row per group: its size and the rows of all earlier groups.
-    group_sizes = counted.groupBy(*groups).agg(F.sum("__cnt").alias("n"))
-    earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
-    group_offsets = group_sizes.withColumn("__group_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-
-    ranked = slices.join(F.broadcast(slice_offsets), "__slice").join(group_offsets, groups)
+    ranked = slices.join(F.broadcast(slice_offsets), "__slice")
+    if groups:
+        # One row per group: its size and the rows of all earlier groups.
+        group_sizes = counted.groupBy(*groups).agg(F.sum("__cnt").alias("n"))
+        earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+        group_offsets = group_sizes.withColumn("__group_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        ranked = ranked.join(group_offsets, groups)
+    else:
+        # A single pooled group: its size is one scalar, computed once.
+        n = counted.agg(F.sum("__cnt")).scalar()
+        ranked = ranked.withColumns({"n": n, "__group_offset": F.lit(0).cast("long")})
     upper = F.col("__slice_offset") + F.col("__cum_in_slice") - F.col("__group_offset")
     lower = upper - F.col("__cnt")
     picks = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeflow.operators.quantiles import POOL, nearest_rank_quantiles, with_pool
+from tapeflow.operators.quantiles import nearest_rank_quantiles
 
 REPORT_COLUMNS = [
     "row_count", "first_minute", "last_minute", "buy_ratio", "sell_ratio", "dominance",
@@ -21,11 +21,19 @@ REPORT_COLUMNS = [
 
 
 def recent_flips(minutes: DataFrame, groups: list[str], last_rows: int = 10) -> DataFrame:
-    """Per group: sign flips of delta > 0 between neighbours among its last rows by (minute, symbol)."""
-    latest = Window.partitionBy(*groups).orderBy(F.desc("minute"), F.desc("symbol"))
-    tail = minutes.select(*groups, "minute", "symbol", "delta_contracts").withColumn(
-        "__back", F.row_number().over(latest)
-    ).where(F.col("__back") <= last_rows)
+    """Per group: sign flips of delta > 0 between neighbours among its last rows by (minute, symbol).
+
+    The tail is cut before any shuffle: a per-group row_number limit, or a
+    distributed top-k when all rows are pooled.
+    """
+    latest_order = [F.desc("minute"), F.desc("symbol")]
+    rows = minutes.select(*groups, "minute", "symbol", "delta_contracts")
+    if groups:
+        tail = rows.withColumn("__back", F.row_number().over(Window.partitionBy(*groups).orderBy(*latest_order)))
+        tail = tail.where(F.col("__back") <= last_rows)
+    else:
+        tail = rows.orderBy(*latest_order).limit(last_rows)
+        tail = tail.withColumn("__back", F.row_number().over(Window.orderBy(*latest_order)))
     up = F.col("delta_contracts") > 0
     chrono = Window.partitionBy(*groups).orderBy(F.desc("__back"))
     tail = tail.withColumn("__flip", (up != F.lag(up).over(chrono)).cast("int"))
@@ -50,14 +58,22 @@ def market_report(
 ) -> DataFrame:
     """The report measures per group (pooled when `by` is empty)."""
     by = list(by or [])
-    rows, groups = with_pool(minutes, by)
+    rows, groups = minutes, by
 
     volume_q = nearest_rank_quantiles(rows, groups, "contracts_total", {"vol_p10": 0.1, "vol_p90": 0.9}).drop("n")
     imbalance_q = nearest_rank_quantiles(rows, groups, "imbalance_avg", {"imbalance_p10": 0.1, "imbalance_p90": 0.9})
-    thresholds = volume_q.join(imbalance_q.drop("n"), groups, "full")
-
-    # One threshold row per group; adaptive execution broadcasts it when it is small.
-    flagged = rows.join(thresholds, groups, "left")
+    if groups:
+        # One threshold row per group; adaptive execution broadcasts it when it is small.
+        thresholds = volume_q.join(imbalance_q.drop("n"), groups, "full")
+        flagged = rows.join(thresholds, groups, "left")
+    else:
+        # Pooled: the thresholds are one-row results, read as scalar subqueries.
+        vol = volume_q.select(F.struct("vol_p10", "vol_p90")).scalar()
+        imb = imbalance_q.select(F.struct("imbalance_p10", "imbalance_p90")).scalar()
+        flagged = rows.withColumns({
+            "vol_p10": vol.getField("vol_p10"), "vol_p90": vol.getField("vol_p90"),
+            "imbalance_p10": imb.getField("imbalance_p10"), "imbalance_p90": imb.getField("imbalance_p90"),
+        })
     total = F.sum("contracts_total")
     measures = flagged.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -72,7 +88,12 @@ def market_report(
         F.first("imbalance_p10", ignorenulls=True).alias("imbalance_p10"),
         F.first("imbalance_p90", ignorenulls=True).alias("imbalance_p90"),
     )
-    report = measures.join(recent_flips(rows, groups, regime_rows), groups, "left")
+    flips = recent_flips(rows, groups, regime_rows)
+    if groups:
+        report = measures.join(flips, groups, "left")
+    else:
+        tail = flips.select(F.struct("__tail_rows", "recent_flips")).scalar()
+        report = measures.withColumns({c: tail.getField(c) for c in ("__tail_rows", "recent_flips")})
 
     buy, sell = F.col("buy_ratio"), F.col("sell_ratio")
     pos = F.col("delta_pos_share")
@@ -97,4 +118,4 @@ def market_report(
         F.coalesce(F.col("recent_flips"), F.lit(0)).alias("recent_flips"),
         ((F.col("__tail_rows") >= 3) & (F.col("recent_flips") >= regime_flips)).alias("regime_change"),
     )
-    return report.drop(POOL) if not by else report
+    return report
