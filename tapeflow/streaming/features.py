@@ -65,8 +65,13 @@ class BarStore:
 
     def write_batch(self, levels: DataFrame, batch_id: int) -> None:
         self.levels.write_batch(levels, batch_id)
-        touched = levels.select(*KEY).distinct()
-        current = self.levels.current().join(touched, KEY, "left_semi")
+        # The batch is read back from its own folder rather than recomputed.
+        written = self.levels.batch(batch_id)
+        touched = written.select(*KEY).distinct()
+        # The days a batch touches are few; reading only them keeps each batch's
+        # work proportional to its own rows, not to the stored history.
+        days = [r.day for r in written.select("day").distinct().collect()]
+        current = self.levels.current(days).join(touched, KEY, "left_semi")
         self.bars.write_batch(bars_from_levels(current), batch_id)
 
     def current_bars(self) -> DataFrame:

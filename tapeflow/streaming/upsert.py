@@ -3,9 +3,11 @@
 Each micro-batch of an update-mode aggregation carries the full current value of
 every key it touched. The batch is written to its own `batch_id=<n>` folder,
 replacing that folder if the batch is retried after a failure, so a rerun never
-doubles a row. Reading takes, per key, the row of the highest batch. Old
-batches can be compacted by rewriting the current view; nothing here needs a
-table format beyond Parquet.
+doubles a row. Reading takes, per key, the row of the highest batch. Rows are
+partitioned by UTC day inside each batch, so a reader interested in a few days
+(a micro-batch refreshing the minutes it touched) scans only those partitions.
+Old batches can be compacted by rewriting the current view; nothing here needs
+a table format beyond Parquet.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeflow.functions.timecols import utc_day
+
 
 class UpsertLog:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
@@ -23,25 +27,31 @@ class UpsertLog:
         self.schema = schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's updated rows; idempotent per batch id."""
-        (rows.select(*self.schema.fieldNames())
-         .write.mode("overwrite").option("compression", "zstd")
+        """Store one micro-batch's updated rows, partitioned by day; idempotent per batch id."""
+        (rows.select(*self.schema.fieldNames()).withColumn("day", utc_day(F.col("minute")))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("day")
          .parquet(f"{self.path}/batch_id={batch_id}"))
 
-    def history(self) -> DataFrame:
-        """Every stored version of every key, with its batch id."""
-        schema = StructType(list(self.schema.fields)).add("batch_id", "long")
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows one micro-batch stored, with their day."""
+        schema = StructType(list(self.schema.fields)).add("day", "date")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
+
+    def history(self, days: list | None = None) -> DataFrame:
+        """Every stored version of every key, with its batch id; only `days` when given."""
+        schema = StructType(list(self.schema.fields)).add("batch_id", "long").add("day", "date")
         try:
-            return self.spark.read.schema(schema).parquet(self.path)
+            rows = self.spark.read.schema(schema).parquet(self.path)
         except Exception as err:  # nothing written yet
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            rows = self.spark.createDataFrame([], schema)
+        return rows.where(F.col("day").isin(days)) if days is not None else rows
 
-    def current(self) -> DataFrame:
-        """The latest version of each key."""
+    def current(self, days: list | None = None) -> DataFrame:
+        """The latest version of each key (of `days` only, when given)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.history().groupBy(*self.keys).agg(
+        latest = self.history(days).groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
         )
         return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
