@@ -137,3 +137,24 @@ def test_bars_read_only_needed_columns(spark, sf_small):
 
     plan = features.trade_speed_1m(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<utc_now:timestamp,symbol:string,size:double>" in plan
+
+
+def test_approx_summary_quantiles_job_within_tolerance(spark, sf_mid):
+    from tapeflow.operators.stats import SUMMARY_METRICS
+    from tapeflow.plans import features
+
+    minutes = features.minute_table(spark, sf_mid).select("symbol", *SUMMARY_METRICS).collect()
+    got = features.approx_summary_quantiles(spark, sf_mid).collect()
+    assert len(got) == len({r.symbol for r in minutes}) * len(SUMMARY_METRICS)
+    for r in got:
+        values = sorted(getattr(m, r.metric) for m in minutes if m.symbol == r.symbol
+                        and getattr(m, r.metric) is not None)
+        assert r.n == len(values)
+        for name, p in PROBS.items():
+            value = getattr(r, name)
+            if not values:
+                assert value is None
+                continue
+            target = math.floor((len(values) - 1) * p + 0.5)
+            positions = [i for i, v in enumerate(values) if float(v) == value]
+            assert positions and min(abs(i - target) for i in positions) <= 0.01 * len(values)
