@@ -48,3 +48,19 @@ def minute_table(
     bars = bars_with_speed(ticks, symbol, large_trade)
     pressure = quote_pressure_1m(quotes, symbol)
     return bars.join(pressure, on=KEY, how="left").select(*MINUTE_TABLE_COLUMNS)
+
+
+def select_available(df: DataFrame, wanted: list[str]) -> DataFrame:
+    """Keep whichever of `wanted` columns `df` has, in that order."""
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+def minute_table_from_features(bars: DataFrame, pressure: DataFrame, speed: DataFrame) -> DataFrame:
+    """The minute table from stored feature tables: bars, left-joined to quote pressure, then to speed.
+
+    The speed table's contracts_total becomes contracts_total_right. All three
+    tables are keyed by (symbol, minute) and hash-partitioned on it for the joins.
+    """
+    speed = speed.withColumnRenamed("contracts_total", "contracts_total_right")
+    joined = bars.join(pressure, KEY, "left").join(speed, KEY, "left")
+    return joined.select(*MINUTE_TABLE_COLUMNS)

@@ -159,3 +159,52 @@ def highlow_leaders_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.daily_session_coverage(bars_1m(spark, data_dir))
+
+
+FEATURE_TABLES = {"bars": "bars_1m", "pressure": "quote_pressure_1m", "speed": "trade_speed_1m"}
+
+
+def write_feature_tables(spark: SparkSession, data_dir: str, feature_dir: str, symbol: str | None = None) -> None:
+    """Compute and store the three one-minute feature tables as zstd Parquet under `feature_dir`."""
+    bars_1m(spark, data_dir, symbol, write_to=f"{feature_dir}/bars_1m")
+    quote_pressure_1m(spark, data_dir, symbol, write_to=f"{feature_dir}/quote_pressure_1m")
+    trade_speed_1m(spark, data_dir, symbol, write_to=f"{feature_dir}/trade_speed_1m")
+
+
+def read_feature_tables(spark: SparkSession, feature_dir: str) -> dict[str, DataFrame]:
+    """Load the stored bar, quote-pressure and trade-speed tables; a missing one is an error."""
+    tables = {}
+    for key, name in FEATURE_TABLES.items():
+        tables[key] = require_rows(spark.read.parquet(f"{feature_dir}/{name}"), f"{name} table in {feature_dir}")
+    return tables
+
+
+def minute_table_from_features(spark: SparkSession, feature_dir: str) -> DataFrame:
+    """The minute table joined from stored feature tables."""
+    t = read_feature_tables(spark, feature_dir)
+    return mt.minute_table_from_features(t["bars"], t["pressure"], t["speed"])
+
+
+def market_report_tables(spark: SparkSession, data_dir: str, by: list[str] | None = None) -> dict[str, DataFrame]:
+    """Everything a market report shows, as tables over one checkpointed minute table.
+
+    report (coverage, dominance, bias, regimes, flags), summary statistics,
+    the busiest and the highest/lowest delta minutes, the recent series and a
+    preview of the first rows.
+    """
+    minutes = reused_minute_table(spark, data_dir)
+    return {
+        "report": report.market_report(minutes, by=by),
+        "summary": stats.summary_stats(minutes, by=by),
+        "top_volume": ranking.top_volume_minutes(minutes, by=by),
+        "top_delta": ranking.top_delta_minutes(minutes, by=by),
+        "recent_series": ranking.recent_series(minutes, by=by),
+        "preview": ranking.minute_preview(minutes),
+    }
+
+
+def highlow_report(spark: SparkSession, feature_dir: str, k: int = 10) -> DataFrame:
+    """High/low leaders from a stored bar table, showing whichever bar columns it holds."""
+    bars = mt.select_available(read_feature_tables(spark, feature_dir)["bars"],
+                               ["symbol", "minute", "high_price", "low_price", *ranking.HIGHLOW_MEASURES])
+    return ranking.highlow_leaders(bars, k=k)

@@ -28,3 +28,13 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise MissingDataError(f"no {what} found")
     return df
+
+
+def read_log_kind(spark: SparkSession, folder: str, table: str, kind: str) -> DataFrame:
+    """All converted logs of one kind in a flat folder (`*__<kind>.parquet`) as one table.
+
+    Each log file is its own Parquet file; reading them together is a union of
+    the files, with the declared schema of `table`. Finding none is an error.
+    """
+    rows = spark.read.schema(LAKE_SCHEMAS[table]).option("pathGlobFilter", f"*__{kind}.parquet").parquet(folder)
+    return require_rows(rows, f"{kind} logs in {folder}")

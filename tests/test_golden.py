@@ -134,3 +134,29 @@ def test_regime_change_flags_three_flips(spark):
     )
     r = market_report(minutes).collect()[0]
     assert (r.recent_flips, r.regime_change) == (3, True)
+
+
+def test_minute_table_from_stored_features_equals_one_pass_table(spark, sf_small, tmp_path):
+    from tapeflow.plans import features
+
+    from conftest import rows_of
+
+    features.write_feature_tables(spark, sf_small, str(tmp_path / "features"))
+    joined = features.minute_table_from_features(spark, str(tmp_path / "features"))
+    assert rows_of(joined) == rows_of(features.minute_table(spark, sf_small))
+    tables = features.market_report_tables(spark, sf_small)
+    assert tables["report"].count() == 1 and tables["preview"].count() == 20
+    assert features.highlow_report(spark, str(tmp_path / "features")).count() == 40
+
+
+def test_read_log_kind_unions_flat_folder(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tapeflow.sources.lake import read_log_kind, read_table
+
+    ticks = read_table(spark, sf_small, "trade_ticks")
+    files = [r.source_file for r in ticks.select("source_file").distinct().limit(3).collect()]
+    for name in files:
+        ticks.where(F.col("source_file") == name).toPandas().to_parquet(tmp_path / name, index=False)
+    got = read_log_kind(spark, str(tmp_path), "trade_ticks", "ticks_simple")
+    assert got.count() == ticks.where(F.col("source_file").isin(files)).count()
