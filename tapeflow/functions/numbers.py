@@ -26,11 +26,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_LITERAL), text.try_cast("double"))
 
 
-def parse_finite_number(text: Column) -> Column:
-    """Like `parse_number`, but a literal too large for a double is null too."""
-    return finite_or_null(parse_number(text))
-
-
 _SPLIT = float(2**27 + 1)  # Veltkamp split constant for 53-bit doubles
 EXACT_LOW, EXACT_HIGH = 1e-5, 1e17  # 17-digit products need 10**s with s <= 22, exact in a double
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeflow.functions.numbers import finite_or_null, parse_finite_number, parse_number
+from tapeflow.functions.numbers import finite_or_null, parse_number
 
 # The four adjacent book fields; spaces may follow each comma. The last value also
 # stops at a space or the closing brace of the older layout `AskSize=n }`.
@@ -44,18 +44,6 @@ def with_book_fields(df: DataFrame, dump: str = "quote_dump") -> DataFrame:
     return df.drop(*[f"__{name}_{part}" for name in BOOK_FIELDS for part in ("text", "num")])
 
 
-def quote_book_columns(dump: Column) -> dict[str, Column]:
-    """bid, bid_size, ask and ask_size parsed from a dump, as single expressions.
-
-    Prefer `with_book_fields` on large inputs; it matches the pattern fewer times.
-    """
-    parsed = quote_parsed(dump)
-    return {
-        name: F.when(parsed, parse_finite_number(F.regexp_extract(dump, QUOTE_PATTERN, i + 1)))
-        for i, name in enumerate(BOOK_FIELDS)
-    }
-
-
 def spread(bid: Column, ask: Column) -> Column:
     """Ask minus bid; negative for crossed quotes, which are kept."""
     return ask - bid

@@ -14,7 +14,7 @@ from tapeflow.schemas import MINUTE_TABLE_COLUMNS
 def bars_with_speed(
     ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE, cvd: bool = True
 ) -> DataFrame:
-    """Bars with cumulative delta plus the four trade-speed measures, from one pass over the ticks.
+    """Bars (with cumulative delta unless `cvd` is false) plus the four trade-speed measures, in one tick pass.
 
     Speed needs only counts and sums that the footprint levels can carry, so the
     minute table neither scans the ticks twice nor joins bars to a speed table.

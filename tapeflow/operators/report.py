@@ -12,14 +12,6 @@ from pyspark.sql import functions as F
 
 from tapeflow.operators.quantiles import nearest_rank_quantiles
 
-REPORT_COLUMNS = [
-    "row_count", "first_minute", "last_minute", "buy_ratio", "sell_ratio", "dominance",
-    "delta_pos_share", "delta_bias", "spread_mean", "spread_regime", "low_vol_share", "compression",
-    "high_vol_share", "volume_spike", "imbalance_p10", "imbalance_p90", "extreme_imbalance",
-    "recent_flips", "regime_change",
-]
-
-
 def recent_flips(minutes: DataFrame, groups: list[str], last_rows: int = 10) -> DataFrame:
     """Per group: sign flips of delta > 0 between neighbours among its last rows by (minute, symbol).
 

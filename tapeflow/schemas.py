@@ -63,7 +63,6 @@ BAR_COLUMNS = [
 QUOTE_PRESSURE_MEASURES = [
     "spread_avg", "imbalance_avg", "imbalance_max", "imbalance_min", "bid_size_avg", "ask_size_avg", "quotes_count",
 ]
-TRADE_SPEED_MEASURES = ["trades_per_min", "avg_contract_size", "contracts_total", "large_trades_count"]
 MINUTE_TABLE_COLUMNS = (
     BAR_COLUMNS + QUOTE_PRESSURE_MEASURES
     + ["trades_per_min", "avg_contract_size", "contracts_total_right", "large_trades_count"]
