@@ -158,3 +158,21 @@ def test_approx_summary_quantiles_job_within_tolerance(spark, sf_mid):
             target = math.floor((len(values) - 1) * p + 0.5)
             positions = [i for i, v in enumerate(values) if float(v) == value]
             assert positions and min(abs(i - target) for i in positions) <= 0.01 * len(values)
+
+
+FEATURE_JOBS = [
+    "bars_1m", "footprint_1m", "ticks_at_extremes", "trade_speed_1m", "quote_fields", "quote_pressure_1m",
+    "summary_stats", "summary_stats_by_symbol", "approx_summary_quantiles", "market_report",
+    "market_report_by_symbol", "top_volume_minutes", "top_volume_minutes_by_symbol", "top_delta_minutes",
+    "top_delta_minutes_by_symbol", "minute_preview", "recent_series", "recent_series_by_symbol",
+    "highlow_leaders", "highlow_leaders_by_symbol", "daily_session_coverage",
+]
+
+
+def test_feature_plans_have_no_pair_joins_or_python(spark, sf_small):
+    from tapeflow.plans import features
+
+    for name in FEATURE_JOBS:
+        plan = getattr(features, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "EvalPython"):
+            assert operator not in plan, f"{name} plans a {operator}"
