@@ -52,20 +52,25 @@ def market_report(
     by = list(by or [])
     rows, groups = minutes, by
 
-    volume_q = nearest_rank_quantiles(rows, groups, "contracts_total", {"vol_p10": 0.1, "vol_p90": 0.9}).drop("n")
-    imbalance_q = nearest_rank_quantiles(rows, groups, "imbalance_avg", {"imbalance_p10": 0.1, "imbalance_p90": 0.9})
+    # Both thresholds come from one quantile pass over (metric, value) rows.
+    values = rows.select(*groups, F.col("contracts_total").cast("double").alias("contracts_total"),
+                         F.col("imbalance_avg").cast("double").alias("imbalance_avg"))
+    values = values.unpivot(groups, ["contracts_total", "imbalance_avg"], "metric", "value")
+    q = nearest_rank_quantiles(values, [*groups, "metric"], "value", {"p10": 0.1, "p90": 0.9})
+
+    def pick(metric: str, p: str, name: str):
+        return F.max(F.when(F.col("metric") == metric, F.col(p))).alias(name)
+
+    picks = [pick("contracts_total", "p10", "vol_p10"), pick("contracts_total", "p90", "vol_p90"),
+             pick("imbalance_avg", "p10", "imbalance_p10"), pick("imbalance_avg", "p90", "imbalance_p90")]
+    threshold_cols = ["vol_p10", "vol_p90", "imbalance_p10", "imbalance_p90"]
     if groups:
         # One threshold row per group; adaptive execution broadcasts it when it is small.
-        thresholds = volume_q.join(imbalance_q.drop("n"), groups, "full")
-        flagged = rows.join(thresholds, groups, "left")
+        flagged = rows.join(q.groupBy(*groups).agg(*picks), groups, "left")
     else:
-        # Pooled: the thresholds are one-row results, read as scalar subqueries.
-        vol = volume_q.select(F.struct("vol_p10", "vol_p90")).scalar()
-        imb = imbalance_q.select(F.struct("imbalance_p10", "imbalance_p90")).scalar()
-        flagged = rows.withColumns({
-            "vol_p10": vol.getField("vol_p10"), "vol_p90": vol.getField("vol_p90"),
-            "imbalance_p10": imb.getField("imbalance_p10"), "imbalance_p90": imb.getField("imbalance_p90"),
-        })
+        # Pooled: the thresholds are one row, read as one scalar subquery.
+        t = q.agg(F.struct(*picks).alias("t")).select("t").scalar()
+        flagged = rows.withColumns({c: t.getField(c) for c in threshold_cols})
     total = F.sum("contracts_total")
     measures = flagged.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("row_count"),
