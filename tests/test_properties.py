@@ -176,3 +176,30 @@ def test_feature_plans_have_no_pair_joins_or_python(spark, sf_small):
         plan = getattr(features, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "EvalPython"):
             assert operator not in plan, f"{name} plans a {operator}"
+
+
+# Made-up text for the test: commas, quotes, line breaks, unicode and blanks.
+texts = st.one_of(st.none(), st.sampled_from(["NA", "", " ", '""', ","]),
+                  st.text(alphabet=st.sampled_from(list('ab ,"\r\n\t;é€x')), max_size=12))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(texts, texts), min_size=1, max_size=60))
+def test_csv_fields_round_trip(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from tapeflow.functions.text import csv_field, empty_to_null, split_csv_line
+
+    df = spark.createDataFrame(pairs, "a string, b string")
+    line = F.concat_ws(",", csv_field(F.col("a")), csv_field(F.col("b")))
+    back = df.select("a", "b", split_csv_line(line, ["a", "b"]).alias("f")).select(
+        "a", "b", empty_to_null(F.col("f.a")).alias("a2"), empty_to_null(F.col("f.b")).alias("b2"))
+
+    def expected(text):
+        if text is None:
+            return None
+        flat = text.replace("\r", " ").replace("\n", " ")
+        return flat or None
+
+    for row in back.collect():
+        assert (row.a2, row.b2) == (expected(row.a), expected(row.b))
