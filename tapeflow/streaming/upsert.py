@@ -6,8 +6,10 @@ replacing that folder if the batch is retried after a failure, so a rerun never
 doubles a row. Reading takes, per key, the row of the highest batch. Rows are
 partitioned by UTC day inside each batch, so a reader interested in a few days
 (a micro-batch refreshing the minutes it touched) scans only those partitions.
-Old batches can be compacted by rewriting the current view; nothing here needs
-a table format beyond Parquet.
+Every `snapshot_every` batches the current view is also written as a snapshot
+(`<path>__snapshots/upto=<n>`); reads combine the latest snapshot with the
+batches after it, so a long-running stream does not re-read its whole history.
+Nothing is deleted, and nothing here needs a table format beyond Parquet.
 """
 
 from __future__ import annotations
@@ -19,18 +21,42 @@ from pyspark.sql.types import StructType
 from tapeflow.functions.timecols import utc_day
 
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 class UpsertLog:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType,
+                 snapshot_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}__snapshots"
         self.keys = list(keys)
         self.schema = schema
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's updated rows, partitioned by day; idempotent per batch id."""
         (rows.select(*self.schema.fieldNames()).withColumn("day", utc_day(F.col("minute")))
          .write.mode("overwrite").option("compression", "zstd").partitionBy("day")
          .parquet(f"{self.path}/batch_id={batch_id}"))
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self.snapshot(batch_id)
+
+    def snapshot(self, batch_id: int) -> None:
+        """Write the current view, as of `batch_id`, as a snapshot; idempotent per batch id."""
+        (self.current().withColumn("day", utc_day(F.col("minute")))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("day")
+         .parquet(f"{self.snapshots}/upto={batch_id}"))
+
+    def _latest_snapshot(self) -> int | None:
+        try:
+            found = self.spark.read.parquet(self.snapshots).select(F.max("upto")).first()[0]
+        except Exception as err:  # no snapshot yet
+            if not _missing(err):
+                raise
+            return None
+        return int(found) if found is not None else None
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows one micro-batch stored, with their day."""
@@ -38,14 +64,23 @@ class UpsertLog:
         return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
 
     def history(self, days: list | None = None) -> DataFrame:
-        """Every stored version of every key, with its batch id; only `days` when given."""
+        """Stored versions of every key with their batch id: the latest snapshot and the batches after it.
+
+        Only `days` are read when given; both filters prune partitions.
+        """
         schema = StructType(list(self.schema.fields)).add("batch_id", "long").add("day", "date")
         try:
             rows = self.spark.read.schema(schema).parquet(self.path)
         except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not _missing(err):
                 raise
             rows = self.spark.createDataFrame([], schema)
+        upto = self._latest_snapshot()
+        if upto is not None:
+            snap_schema = StructType(list(self.schema.fields)).add("upto", "long").add("day", "date")
+            snap = self.spark.read.schema(snap_schema).parquet(self.snapshots).where(F.col("upto") == upto)
+            rows = rows.where(F.col("batch_id") > upto).unionByName(
+                snap.withColumnRenamed("upto", "batch_id").select(*rows.columns))
         return rows.where(F.col("day").isin(days)) if days is not None else rows
 
     def current(self, days: list | None = None) -> DataFrame:

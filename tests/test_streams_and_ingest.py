@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -94,3 +95,24 @@ def test_refresh_with_no_new_rows_writes_nothing(spark, sf_small):
     empty = spark.createDataFrame([], TRADE_TICKS)
     assert refresh.refresh_bars(spark, store, ticks, empty, f"{root}/staging") is False
     assert rows_of(refresh.read_store(spark, store, bars_1m(ticks).columns)) == rows_of(bars_1m(ticks))
+
+
+def test_upsert_log_snapshots_keep_the_latest_values(spark):
+    from tapeflow.streaming.upsert import UpsertLog
+
+    # Made-up updates: each batch restates some keys; later batches win.
+    schema = "symbol string, minute timestamp, value double"
+    root = tempfile.mkdtemp(prefix="upsert-")
+    log = UpsertLog(spark, f"{root}/log", ["symbol", "minute"], spark.createDataFrame([], schema).schema,
+                    snapshot_every=2)
+    expected = {}
+    for batch in range(7):
+        rows = [(s, dt.datetime(2024, 1, 1 + (batch + i) % 3, 10, i), float(batch * 10 + i))
+                for i, s in enumerate(["a", "b", "c"][: 1 + batch % 3])]
+        log.write_batch(spark.createDataFrame(rows, schema), batch)
+        expected.update({(s, m): v for s, m, v in rows})
+    assert log._latest_snapshot() == 6
+    got = {(r.symbol, r.minute): r.value for r in log.current().collect()}
+    assert got == expected
+    day = sorted({m.date() for _, m in expected})[0]
+    assert {(r.symbol, r.minute) for r in log.current([day]).collect()} == {k for k in expected if k[1].date() == day}
