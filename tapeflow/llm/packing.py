@@ -229,8 +229,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
     large = {length: n for length, n in counts.items() if length not in small}
     plans = (
         _add_small(_pack_large(large, capacity, number, pairs), small, capacity)
-        for number in (groups, 4 * groups)
-        for pairs in (False, True)
+        for number, pairs in ((groups, False), (groups, True), (4 * groups, False), (4 * groups, True), (16 * groups, False))
     )
     return min(plans, key=lambda runs: sum(run.n for run in runs))
 
