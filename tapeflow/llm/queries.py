@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.llm import bpe, packing
+from tapeflow.llm import bpe, html_text, packing, quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024
     )
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and repetitions, and whether its rules' votes keep it."""
+    judged = quality.judge_quality(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "quality")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = html_text.extract_main_text(_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
