@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.llm import bpe, html_text, packing, quality
+from tapeflow.llm import bpe, fingerprints, html_text, packing, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,45 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = html_text.extract_main_text(_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _fold(modulus: int) -> Column:
+    """A stable fold number for each document: the CRC-32 of its id as text, modulo `modulus`."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(modulus))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when passages of 100 bytes and more stay only where they occur first."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, beside those of a half-replaced copy and of the next document."""
+    compared = fingerprints.compare_with_following(_table(spark, data_dir, "documents"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's toxicity; a fold of the labels is held out to measure it on."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labelled = docs.join(labels.filter(_fold(4) != 2), "doc_id")
+    scored = toxicity.score_toxicity(docs, labelled)
+    return scored.select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
