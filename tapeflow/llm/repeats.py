@@ -29,7 +29,7 @@ from tapeflow.session import materialize
 GRAM = 16
 
 #: Texts are parsed about this many bytes at a time; positions in a part take `POSITION_BITS`.
-PART_BYTES, POSITION_BITS = 8_000_000, 24
+PART_BYTES, POSITION_BITS = 2_000_000, 24
 
 #: Triggers with more different phrases than this are spread over tasks string by string.
 COMMON_TRIGGER = 10_000
@@ -123,7 +123,11 @@ def _parse(length: int):
             notes = rows[shared].drop_duplicates("trigger").assign(state=NOTE)
             out = pd.concat([rows, notes, repeats.assign(state=REPEAT)])
             # A common trigger's phrases go to tasks of their own; only the note goes where the trigger is counted.
-            yield out.assign(route=out["trigger"].where(out["state"].isin([ALONE, NOTE]), out["phrase"]))
+            by_trigger = out["state"].isin([ALONE, NOTE])
+            yield pd.DataFrame({
+                "route": out["trigger"].where(by_trigger, out["phrase"]), "other": out["phrase"].where(by_trigger, out["trigger"]),
+                "key": out["key"], "start": out["start"], "more": out["stop"] - out["start"], "state": out["state"],
+            })
 
     return parse
 
@@ -135,20 +139,26 @@ def find_phrases(docs: DataFrame, length: int) -> DataFrame:
     meets in one place as one row for each task.
     """
     parsed = docs.select(KEY, "text").mapInPandas(
-        _parse(length), "trigger long, phrase long, key long, start int, stop int, state int, route long"
+        _parse(length), "route long, other long, key long, start int, more int, state int"
     )
-    same_phrase = Window.partitionBy("route", "phrase")
+    same_phrase = Window.partitionBy("route", "other")
     same_route = Window.partitionBy("route")
     counted = F.col("state").isin(ALONE, SHARED)
     place = F.struct("key", "start")
     return (
         parsed.repartition("route")
         .withColumn("first", F.min(F.when(counted, place)).over(same_phrase))
-        .withColumn("others", F.max(F.col("state") == NOTE).over(same_route) | (F.min("phrase").over(same_route) != F.max("phrase").over(same_route)))
+        .withColumn("others", F.max(F.col("state") == NOTE).over(same_route) | (F.min("other").over(same_route) != F.max("other").over(same_route)))
         .filter(F.col("state") != NOTE)
         .withColumn("edge", counted & (place == F.col("first")))
         .filter(~F.col("edge") | F.col("others") | (F.col("state") == SHARED))
-        .select("key", "trigger", "start", "stop", "edge")
+        .select(
+            "key",
+            F.when(F.col("state") == ALONE, F.col("route")).otherwise(F.col("other")).alias("trigger"),
+            "start",
+            (F.col("start") + F.col("more")).alias("stop"),
+            "edge",
+        )
     )
 
 
