@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.llm import bpe, fingerprints, html_text, packing, quality, repeats, toxicity
+from tapeflow.llm import bpe, fingerprints, html_text, near_copies, packing, personal_data, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,24 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return scored.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-copies, and the one document of each group to keep."""
+    grouped = near_copies.group_near_copies(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data; spans are written as `kind:start:end`."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = F.array(*map(F.lit, personal_data.FORMS))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(personal_data.FORMS)]
+    return found.select("doc_id", *counts, F.sha2(written("base").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
