@@ -212,7 +212,7 @@ def pairs_apart(members: DataFrame, components: DataFrame, sketches: DataFrame,
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """`docs` without `text`, plus `n_shingles`, `component_id` and `kept`.
+    """`docs` plus `n_shingles`, `component_id` and `kept`.
 
     Two documents are linked if their sets of lower-case five-word shingles (ASCII letters only are lowered) have
     a Jaccard similarity of `threshold` or more. `component_id` is the smallest `doc_id` that a document reaches
@@ -251,4 +251,4 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         .join(sketches.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id")), "component")
         .select("key", F.col("n").alias("n_shingles"), "component_id", (F.col("key") == F.col("component")).alias("kept"))
     )
-    return docs.drop("text").withColumnRenamed(KEY, "key").join(found, "key").drop("key")
+    return docs.withColumnRenamed(KEY, "key").join(found, "key").drop("key")

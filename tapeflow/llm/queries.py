@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.llm import bpe, fingerprints, html_text, near_copies, packing, personal_data, quality, repeats, toxicity
+from tapeflow.llm import bpe, fingerprints, html_text, language_model, near_copies, packing, personal_data, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,3 +114,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(personal_data.FORMS)]
     return found.select("doc_id", *counts, F.sha2(written("base").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a language model that one of seven folds is held out from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *scored.columns[1:])

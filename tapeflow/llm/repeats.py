@@ -242,12 +242,13 @@ def find_edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFr
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """`docs` without `text`, plus its bytes without repeats: `kept`, `n_bytes` and `removed`.
+    """`docs` with `text` cut to what doesn't repeat, plus `kept`, `n_bytes` and `removed`.
 
     A byte goes if a string of `length` bytes that covers it also starts earlier: in a document with a
     smaller `doc_id`, or further up in the same one. Strings are compared as they are in the input and
-    never cross documents. `kept` holds the remaining bytes of the UTF-8 text, and `removed` the removed
-    runs as an array of (start, end), end exclusive.
+    never cross documents. `kept` holds the remaining bytes of the UTF-8 text, `text` the whole characters
+    among them, `n_bytes` the length before, and `removed` the removed runs as an array of (start, end), end
+    exclusive.
 
     Every row is kept. A null text counts as empty, and texts under `length` bytes stay whole. Of equal
     texts the first stays. Rows with the same id, or none, are ordered by their text. Existing columns of
@@ -276,13 +277,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                         removed.append([start, end])
                 edges = [0, *(edge for run in removed for edge in run), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((kept, len(data), [{"start": a, "end": b} for a, b in removed]))
-            result = pd.DataFrame(rows, columns=["kept", "n_bytes", "removed"])
+                rows.append((kept.decode(errors="ignore"), kept, len(data), [{"start": a, "end": b} for a, b in removed]))
+            result = pd.DataFrame(rows, columns=["text", "kept", "n_bytes", "removed"])
             yield pd.concat([batch[own].reset_index(drop=True), result], axis=1)
 
     schema = "".join(f"`{name}` {kind}, " for name, kind in docs.select(own).dtypes)
     return (
         docs.select(*own, F.col(KEY).alias("key"), compressed("text").alias("packed"))
         .join(repeats, "key", "left")
-        .mapInPandas(remove, f"{schema}kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
+        .mapInPandas(remove, f"{schema}text string, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
     )

@@ -93,8 +93,8 @@ def learn_lexicon(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> dict
 
 
 def vote(docs: DataFrame, lexicon: dict[str, int]) -> DataFrame:
-    """`docs` without `text`, plus one column for each voter: 0, or 1 to 3 by how much it finds."""
-    own = [c for c in docs.columns if c not in {"text", *VOTERS}]
+    """`docs` plus one column for each voter: 0, or 1 to 3 by how much it finds."""
+    own = [c for c in docs.columns if c not in VOTERS]
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most MAX_TERMS entries
 
     @F.pandas_udf("array<int>")
@@ -163,25 +163,37 @@ def _features(votes: list[Column]) -> list[Column]:
     return votes + [(v > 0).cast("int") for v in votes[: len(LEXICONS)]]
 
 
+def fit_classifier(voted: DataFrame) -> list[float]:
+    """Weights of the linear classifier, learned from the label model's posterior over all documents' votes."""
+    patterns = voted.groupBy(*VOTERS).count().orderBy(*VOTERS).collect()  # few: votes are 0 to 3 and mostly 0
+    if not patterns:
+        return []
+    rows = np.array([tuple(row) for row in patterns], dtype=float)
+    votes, n = rows[:, :-1], rows[:, -1]
+    return fit_linear(np.column_stack([votes, votes[:, : len(LEXICONS)] > 0]), label_model(votes, n), n).tolist()
+
+
+def _with_score(voted: DataFrame, weights: list[float]) -> DataFrame:
+    features = _features([F.col(v) for v in VOTERS])
+    logit = sum((w * x for w, x in zip(weights, features, strict=False)), F.lit(weights[-1] if weights else -30.0))
+    return voted.withColumn("score", 1 / (1 + F.exp(-logit))).drop(*VOTERS)
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """`docs` without `text`, plus the probability `score` that the text is toxic.
 
     `labelled` has `text` and `toxic`; only its texts and labels are used, and of a document only its
     text. Every row is kept; a null or empty text gets the score of a text in which nobody finds
-    anything, and equal texts get equal scores. Without labels of both kinds every score is 0. An
-    existing `score` column is replaced.
+    anything, and equal texts get equal scores. Without labels of both kinds there is no lexicon, and only
+    patterns speak. An existing `score` column is replaced.
     """
-    docs = docs.drop("score")
-    lexicon = learn_lexicon(labelled)
-    if not lexicon:
-        return docs.drop("text").withColumn("score", F.lit(0.0))
-    voted = materialize(vote(docs, lexicon))
-    patterns = voted.groupBy(*VOTERS).count().orderBy(*VOTERS).collect()  # few: votes are 0 to 3 and mostly 0
-    if not patterns:
-        return voted.drop(*VOTERS).withColumn("score", F.lit(0.0))
-    rows = np.array([tuple(row) for row in patterns], dtype=float)
-    votes, n = rows[:, :-1], rows[:, -1]
-    features = np.column_stack([votes, votes[:, : len(LEXICONS)] > 0])
-    weights = fit_linear(features, label_model(votes, n), n).tolist()
-    logit = sum((w * x for w, x in zip(weights, _features([F.col(v) for v in VOTERS]), strict=False)), F.lit(weights[-1]))
-    return voted.withColumn("score", 1 / (1 + F.exp(-logit))).drop(*VOTERS)
+    voted = materialize(vote(docs.drop("score"), learn_lexicon(labelled)).drop("text"))
+    return _with_score(voted, fit_classifier(voted))
+
+
+def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of `docs` whose toxicity, as in `score_toxicity`, is under `threshold`; their columns stay as they are."""
+    voted = vote(docs, learn_lexicon(labelled))
+    return _with_score(voted.withColumnRenamed("score", "_score") if "score" in docs.columns else voted, fit_classifier(voted)).filter(
+        F.col("score") < threshold
+    ).select(*(F.col("_score").alias("score") if c == "score" else c for c in docs.columns))
