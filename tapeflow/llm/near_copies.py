@@ -5,9 +5,9 @@ leading zeros the smallest hash has and a few bits behind them. Documents whose
 registers of some band are candidates. The sketches estimate how similar candidates are, corrected for
 registers that agree by chance, and what may reach the threshold is confirmed on the full sets.
 
-Large groups never become all their pairs. Each band's candidates are first compared with one hub; whoever
-is linked by then needs no further comparison among each other, and only pairs between documents that are
-still apart are examined, in blocks.
+Large groups never become all their pairs. Each band's candidates are first compared with one hub, then with
+the candidate that their sketches find nearest. Whoever is linked by then needs no further comparison among
+each other, and only pairs between documents that are still apart are examined, in blocks.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from tapeflow.session import materialize
 WORDS = 5
 
 #: Registers of a sketch, and the mantissa bits behind each one's count of leading zeros.
-REGISTERS, MANTISSA = 96, 10
+REGISTERS, MANTISSA = 192, 10
 
 #: Bands, and registers in each. At a similarity of 0.75, two sketches agree in a band with probability 0.24.
 BANDS, BAND_WIDTH = 40, 5
 
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
-SLACK = 4.5
+SLACK = 3.0
 
 #: Candidates of a band that are compared with each other at once.
 BLOCK = 2_000
@@ -156,7 +156,7 @@ def connect(links: DataFrame) -> DataFrame:
         stars = materialize(smaller.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
 
 
-def _apart(threshold: float):
+def _apart(threshold: float, nearest: bool):
     cut = threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
 
     def pairs(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +164,13 @@ def _apart(threshold: float):
         registers = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(len(group), REGISTERS)
         a, b = [], []
         across = group["block"].iloc[0] != group["with"].iloc[0]
-        for i in range(len(group) - 1):
-            others = np.arange(i + 1, len(group))
+        for i in range(len(group)):
+            others = np.arange(0 if nearest else i + 1, len(group))
             others = others[(component[others] != component[i]) & ((own[others] != own[i]) | (not across))]
-            near = others[estimate(registers[others], registers[i]) >= cut]
+            likely = estimate(registers[others], registers[i])
+            near = others[likely >= cut]
+            if nearest and len(near):
+                near = others[[likely.argmax()]]
             a.append(np.minimum(key[i], key[near]))
             b.append(np.maximum(key[i], key[near]))
         return np.concatenate(a or [key[:0]]), np.concatenate(b or [key[:0]])
@@ -190,8 +193,11 @@ def _apart(threshold: float):
     return compare
 
 
-def pairs_apart(members: DataFrame, components: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs of the bands whose documents are in different components and may reach the threshold."""
+def pairs_apart(members: DataFrame, components: DataFrame, sketches: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Candidate pairs of the bands whose documents are in different components and may reach the threshold.
+
+    With `nearest`, only each document's most similar candidate in another component, by the estimates.
+    """
     placed = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = (
         placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -206,7 +212,7 @@ def pairs_apart(members: DataFrame, components: DataFrame, sketches: DataFrame,
         .join(sketches.select("key", "registers"), "key")
         .repartition("band", "block", "with")
         .sortWithinPartitions("band", "block", "with")
-        .mapInPandas(_apart(threshold), "a long, b long")
+        .mapInPandas(_apart(threshold, nearest), "a long, b long")
         .distinct()
     )
 
@@ -240,8 +246,12 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     )
     to_hubs = members.filter("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
     links = materialize(confirm_links(to_hubs, texts, threshold))
-    apart = pairs_apart(members.select("band", "key"), connect(links), sets, threshold)
-    components = connect(links.unionByName(confirm_links(apart, texts, threshold)))
+    components = connect(links)
+    # Nearest candidates join what belongs together; the last time, whatever is still apart is examined.
+    for nearest in (True, True, False):
+        apart = pairs_apart(members.select("band", "key"), components, sets, threshold, nearest)
+        merged = components.select(F.col("key").alias("a"), F.col("component").alias("b"))
+        components = connect(merged.unionByName(confirm_links(apart, texts, threshold)))
     of_set = (
         sets.join(components, "key", "left").select("digest", F.coalesce("component", "key").alias("component"))
     )
