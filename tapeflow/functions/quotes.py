@@ -55,14 +55,17 @@ def book_imbalance(bid_size: Column, ask_size: Column) -> Column:
 
 
 def _dump_number(x: Column) -> Column:
-    # Finite doubles print as plain decimals that read back as the same double;
-    # the JVM's shortest round-trip text is used, then any exponent is expanded.
-    finite = finite_or_null(x)
-    plain = F.regexp_replace(
-        F.regexp_replace(finite.try_cast("decimal(38,18)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ""
-    )
-    shortest = finite.cast("string")
-    text = F.when(shortest.rlike(r"[eE]"), F.coalesce(plain, shortest)).otherwise(shortest)
+    # Finite doubles print as plain decimals that read back as the same double: the JVM's
+    # shortest round-trip text, with the decimal point moved to where an exponent puts it.
+    shortest = finite_or_null(x).cast("string")
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, exponent = F.regexp_extract(shortest, parts, 1), F.regexp_extract(shortest, parts, 4).cast("int")
+    digits = F.concat(F.regexp_extract(shortest, parts, 2), F.regexp_replace(F.regexp_extract(shortest, parts, 3), "0+$", ""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.when(rest == "", whole).otherwise(F.concat(whole, F.lit("."), rest))
+    text = F.when(~shortest.contains("E"), shortest).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
     return F.coalesce(text, F.lit("NaN"))
 
 

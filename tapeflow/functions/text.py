@@ -43,8 +43,11 @@ def split_csv_line(line: Column, names: list[str]) -> Column:
     """Split one CSV line into a struct of string fields, honouring double quotes.
 
     A quoted field loses its quotes and doubled quotes become one; missing trailing
-    fields are null. Parsing runs in the JVM's CSV reader.
+    fields are null. A quote that opens the last field and ends the line leaves that
+    field empty. Parsing runs in the JVM's CSV reader.
     """
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    line = F.when(line.rlike('(^|,)"$') & (quotes % 2 == 1), F.regexp_replace(line, '"$', "")).otherwise(line)
     schema = ", ".join(f"`{n}` STRING" for n in names)
     return F.from_csv(
         line,

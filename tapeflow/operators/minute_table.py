@@ -60,7 +60,8 @@ def minute_table_from_features(bars: DataFrame, pressure: DataFrame, speed: Data
 
     The speed table's contracts_total becomes contracts_total_right. All three
     tables are keyed by (symbol, minute) and hash-partitioned on it for the joins.
+    Columns that a stored table lacks are left out.
     """
     speed = speed.withColumnRenamed("contracts_total", "contracts_total_right")
     joined = bars.join(pressure, KEY, "left").join(speed, KEY, "left")
-    return joined.select(*MINUTE_TABLE_COLUMNS)
+    return select_available(joined, MINUTE_TABLE_COLUMNS)

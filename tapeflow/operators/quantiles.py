@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeflow.session import materialize
+
 POOL = "__pool"
 
 
@@ -44,7 +46,9 @@ def nearest_rank_quantiles(
     counted = rows.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__cnt"))
 
     order = [*groups, value_col]
-    slices = counted.repartitionByRange(*order).withColumn("__slice", F.spark_partition_id())
+    # Stored once: range bounds are sampled anew in every run, and all branches below need the same slices.
+    counted = materialize(counted.repartitionByRange(*order).withColumn("__slice", F.spark_partition_id()))
+    slices = counted
     in_slice = Window.partitionBy("__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     slices = slices.withColumn("__cum_in_slice", F.sum("__cnt").over(in_slice))
 
@@ -75,34 +79,22 @@ def nearest_rank_quantiles(
     return ranked.groupBy(*groups).agg(F.first("n").alias("n"), *picks)
 
 
+#: Fractions that the quantile sketch is asked for: 0 to 1 in steps of 1/400.
+GRID = 400
+
+
 def bounded_rank_quantiles(
-    values: DataFrame, groups: list[str], value_col: str, probs: Mapping[str, float],
-    accuracy: int = 10_000, exact_below: int = 200,
+    values: DataFrame, groups: list[str], value_col: str, probs: Mapping[str, float], accuracy: int = 10_000
 ) -> DataFrame:
     """Per group: exact n and quantiles whose position is within 1% of n of the nearest rank.
 
-    Groups of at least `exact_below` values use Spark's mergeable quantile sketch
-    (rank error about n / accuracy, plus one position for its rank convention,
-    which is within 0.01 n from 200 values up). Smaller groups, where 1% of n is
-    under one position, are ranked exactly; each such window holds fewer than
-    `exact_below` rows.
+    Spark's mergeable quantile sketch answers for a fixed grid of fractions, which is fine enough to hold
+    every element of a small group. The entry whose position is nearest to the wanted rank is taken.
     """
-    rows = values.where(F.col(value_col).isNotNull()).select(*groups, value_col)
-    sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    names = list(probs)
-
-    sketch = rows.groupBy(*groups).agg(
+    sketch = values.where(F.col(value_col).isNotNull()).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value_col, [float(probs[k]) for k in names], accuracy).alias("__approx"),
-    ).where(F.col("n") >= exact_below)
-    approx = sketch.select(*groups, "n", *[F.col("__approx")[i].alias(k) for i, k in enumerate(names)])
-
-    small = rows.join(sizes.where(F.col("n") < exact_below), groups)
-    pos = Window.partitionBy(*groups).orderBy(value_col)
-    small = small.withColumn("__pos", F.row_number().over(pos) - F.lit(1))
-    exact = small.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("__pos") == nearest_rank_position(F.col("n"), probs[k]), F.col(value_col))).alias(k)
-          for k in names],
+        F.percentile_approx(value_col, [i / GRID for i in range(GRID + 1)], accuracy).alias("__grid"),
     )
-    return approx.unionByName(exact)
+    position = {name: nearest_rank_position(F.col("n"), p) for name, p in probs.items()}
+    picks = [F.get("__grid", F.floor((t + 1) * GRID / F.col("n")).cast("int")).alias(name) for name, t in position.items()]
+    return sketch.select(*groups, "n", *picks)

@@ -47,13 +47,17 @@ def highlow_leaders(bars: DataFrame, by: list[str] | None = None, k: int = 10) -
     """Per measure of aggressive volume at the extremes, the k bars with the largest value.
 
     Ties go to the smaller (symbol, minute); nulls rank last. Each row shows all four measures.
+    Measures and prices that the bars lack are left out.
     """
     by = list(by or [])
-    shown = ["symbol", "minute", "high_price", "low_price", *HIGHLOW_MEASURES]
+    measures = [m for m in HIGHLOW_MEASURES if m in bars.columns]
+    if not measures:
+        raise ValueError("the bars hold no volume at their highs and lows")
+    shown = ["symbol", "minute", *(c for c in ("high_price", "low_price") if c in bars.columns), *measures]
     base = bars.select(*shown)
     long = base.select(
         *shown, F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-                                    for m in HIGHLOW_MEASURES])).alias("__m")
+                                    for m in measures])).alias("__m")
     ).select(*shown, "__m.measure", "__m.value")
     ranked = top_rows(long, [*by, "measure"], [F.desc_nulls_last("value"), F.asc("symbol"), F.asc("minute")], k)
     rest = [c for c in shown if c not in by]

@@ -2,7 +2,8 @@
 
 Every job takes `(spark, data_dir)`, where `data_dir` holds the lake tables as
 `<table>.parquet`, and returns a DataFrame. Jobs with a `write_to` argument
-also persist their table as zstd Parquet there.
+store their table as zstd Parquet there, by default in a fresh folder under the
+checkpoint folder, and return what they stored.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeflow.operators import bars as bars_ops
-from tapeflow.operators import coverage, minute_table as mt, quotes, ranking, report, speed, stats
-from tapeflow.session import checkpoint_root, use_utc
+from tapeflow.operators import coverage, minute_table as mt, quotes, ranking, report, settings, speed, stats, value_area
+from tapeflow.session import checkpoint_root, materialize, new_work_dir, use_utc
 from tapeflow.sources.lake import read_table, require_rows
 
 
@@ -30,13 +31,15 @@ def write_feature_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    write_feature_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bars_1m(spark: SparkSession, data_dir: str, symbol: str | None = None, write_to: str | None = None) -> DataFrame:
     """One-minute order-flow bars from the trade lake."""
     result = bars_ops.bars_1m(trade_ticks(spark, data_dir), symbol)
-    if write_to:
-        write_feature_table(result, write_to)
-        return spark.read.parquet(write_to)
-    return result
+    return _stored(result, write_to or f"{new_work_dir(spark, 'features')}/bars_1m")
 
 
 def footprint_1m(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
@@ -55,10 +58,7 @@ def trade_speed_1m(
 ) -> DataFrame:
     """One-minute trade speed."""
     result = speed.trade_speed_1m(trade_ticks(spark, data_dir), symbol, large_trade)
-    if write_to:
-        write_feature_table(result, write_to)
-        return spark.read.parquet(write_to)
-    return result
+    return _stored(result, write_to or f"{new_work_dir(spark, 'features')}/trade_speed_1m")
 
 
 def quote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,7 @@ def quote_pressure_1m(
 ) -> DataFrame:
     """One-minute quote pressure."""
     result = quotes.quote_pressure_1m(quote_dumps(spark, data_dir), symbol)
-    if write_to:
-        write_feature_table(result, write_to)
-        return spark.read.parquet(write_to)
-    return result
+    return _stored(result, write_to or f"{new_work_dir(spark, 'features')}/quote_pressure_1m")
 
 
 def minute_table(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
@@ -150,15 +147,15 @@ def recent_series_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highlow_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.highlow_leaders(bars_1m(spark, data_dir))
+    return ranking.highlow_leaders(bars_ops.bars_1m(trade_ticks(spark, data_dir)))
 
 
 def highlow_leaders_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.highlow_leaders(bars_1m(spark, data_dir), by=["symbol"])
+    return ranking.highlow_leaders(bars_ops.bars_1m(trade_ticks(spark, data_dir)), by=["symbol"])
 
 
 def daily_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.daily_session_coverage(bars_1m(spark, data_dir))
+    return coverage.daily_session_coverage(bars_ops.bars_1m(trade_ticks(spark, data_dir)))
 
 
 FEATURE_TABLES = {"bars": "bars_1m", "pressure": "quote_pressure_1m", "speed": "trade_speed_1m"}
@@ -185,6 +182,32 @@ def minute_table_from_features(spark: SparkSession, feature_dir: str) -> DataFra
     return mt.minute_table_from_features(t["bars"], t["pressure"], t["speed"])
 
 
+def report_from_stored_features(spark: SparkSession, data_dir: str, feature_dir: str | None = None) -> DataFrame:
+    """Store the three feature tables, then report from the stored tables alone.
+
+    Returns the pooled market report. The summary statistics and the leaders at highs and lows are stored
+    beside the feature tables, as `summary_stats` and `highlow_leaders`.
+    """
+    feature_dir = feature_dir or new_work_dir(spark, "features")
+    write_feature_tables(spark, data_dir, feature_dir)
+    minutes = materialize(minute_table_from_features(spark, feature_dir))
+    metrics = [m for m in stats.SUMMARY_METRICS if m in minutes.columns]
+    write_feature_table(stats.summary_stats(minutes, metrics=metrics), f"{feature_dir}/summary_stats")
+    write_feature_table(highlow_report(spark, feature_dir), f"{feature_dir}/highlow_leaders")
+    return report.market_report(minutes)
+
+
+def value_area_1d(spark: SparkSession, data_dir: str, symbol: str | None = None, share: float = 0.7) -> DataFrame:
+    """The price range of each day that holds most of the traded volume."""
+    return value_area.value_area_1d(footprint_1m(spark, data_dir, symbol), share)
+
+
+def session_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logger settings in force during each capture session."""
+    use_utc(spark)
+    return settings.session_settings(read_table(spark, data_dir, "session_events"))
+
+
 def market_report_tables(spark: SparkSession, data_dir: str, by: list[str] | None = None) -> dict[str, DataFrame]:
     """Everything a market report shows, as tables over one checkpointed minute table.
 

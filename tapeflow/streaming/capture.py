@@ -57,7 +57,14 @@ def capture_events(events: DataFrame) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, glob: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files arriving in `folder` that match `glob`."""
+    """A streaming DataFrame over Parquet files arriving in `folder` that match `glob`.
+
+    Where `glob` names one table that is itself a folder of part files, the files in it are streamed.
+    """
+    if not set("*?[{") & set(glob):
+        files = spark.read.schema(schema).parquet(f"{folder}/{glob}").inputFiles()
+        if not any(file.endswith(f"/{glob}") for file in files):
+            folder, glob = f"{folder}/{glob}", "*"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -105,10 +105,12 @@ def test_running_sum_crosses_days(spark):
 
 
 def test_no_python_udf_in_feature_plans(spark, sf_small):
+    from tapeflow.operators.bars import bars_1m
+    from tapeflow.operators.quotes import quote_pressure_1m
     from tapeflow.plans import exports, features
 
-    for df in (features.bars_1m(spark, sf_small), features.quote_pressure_1m(spark, sf_small),
-               features.market_report(spark, sf_small)):
+    ticks, quotes = features.trade_ticks(spark, sf_small), features.quote_dumps(spark, sf_small)
+    for df in (bars_1m(ticks), quote_pressure_1m(quotes), features.market_report(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     lines = exports.raw_log_export(spark, sf_small)
@@ -126,16 +128,18 @@ def test_symbol_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_bars_aggregate_the_ticks_once(spark, sf_small):
+    from tapeflow.operators.bars import bars_1m
     from tapeflow.plans import features
 
-    plan = features.bars_1m(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = bars_1m(features.trade_ticks(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert "trade_ticks" not in plan  # the running delta reads checkpointed bars, not the ticks again
 
 
 def test_bars_read_only_needed_columns(spark, sf_small):
+    from tapeflow.operators.speed import trade_speed_1m
     from tapeflow.plans import features
 
-    plan = features.trade_speed_1m(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = trade_speed_1m(features.trade_ticks(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<utc_now:timestamp,symbol:string,size:double>" in plan
 
 
