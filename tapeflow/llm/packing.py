@@ -12,7 +12,6 @@ that still has room for them.
 
 from __future__ import annotations
 
-import re
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -24,17 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeflow.llm.bpe import Codec
 from tapeflow.session import materialize
 
-#: A space before a visible character always starts a new pre-token of byte-level BPE.
-WORD_START = re.compile(r"(?= \S)")
-
-#: Words whose ids one task remembers; the cache starts anew when it is full.
-CACHED_WORDS = 200_000
-
-#: Texts are tokenised about this many characters at a time.
-CHARS_AT_ONCE = 2_000_000
-
 #: Number of equal-sized groups that large lengths are rounded up in.
 GROUPS = 64
 
@@ -46,56 +37,24 @@ class Run(NamedTuple):
     lengths: tuple[int, ...]
 
 
-def _token_ids(texts: pd.Series, tokenizer, cache: dict[str, bytes]) -> Iterator[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit integers; words are encoded once and remembered."""
-    block: list[list[str]] = []
-    chars = 0
-
-    def flush() -> Iterator[bytes]:
-        new = list({word for words in block for word in words if word not in cache})
-        if len(cache) + len(new) > CACHED_WORDS:
-            cache.clear()
-            new = list({word for words in block for word in words})
-        for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            cache[word] = array("I", encoded.ids).tobytes()
-        for words in block:
-            yield b"".join([cache[word] for word in words])
-
-    for text in texts:
-        block.append(WORD_START.split(text or ""))
-        chars += len(text or "")
-        if chars >= CHARS_AT_ONCE:
-            yield from flush()
-            block, chars = [], 0
-    yield from flush()
-
-
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(docs: DataFrame, rank_file: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenise `text`, add `end_id`, and cut what is longer than `capacity` into pieces.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit). All pieces but a document's first are exactly `capacity` long.
     A null or empty text is one piece with the end id alone; repeated rows are cut once each.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file of a few MB
+    with open(rank_file, "rb") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file of about 1 MB
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        end, cache = array("I", [end_id]).tobytes(), {}
+        codec, end = Codec(shared.value), array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], _token_ids(batch["text"], tokenizer, cache), strict=True):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = codec.encode(text) + end
                 n = len(ids) // 4
-                first = (n - 1) % capacity + 1
-                bounds = [0, *range(first, n + 1, capacity)]
+                bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [
                     (doc_id, k, start, stop - start, ids[4 * start : 4 * stop])
                     for k, (start, stop) in enumerate(zip(bounds, bounds[1:], strict=False))

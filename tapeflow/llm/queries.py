@@ -36,7 +36,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 1024 tokens."""
     pieces = packing.cut_documents(
-        _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024
+        _table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), end_id=2, capacity=1024
     )
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
 

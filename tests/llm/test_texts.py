@@ -41,8 +41,18 @@ def test_long_texts_encode_as_a_whole():
         assert [i for part in parts for i in codec.split.encode_ordinary(part)] == codec.split.encode_ordinary(text)
 
 
+def test_ids_are_those_of_the_tokenizers_library(docs):
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    codec = bpe.Codec(bpe._read(tokenizer("byte_bpe_50k.tiktoken")))
+    for text in [*filter(None, TEXTS), "<|endoftext|> l'été, 'tis 東京\u3000Ωμέγα ½ ²"]:
+        assert memoryview(codec.encode(text)).cast("I").tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece(docs):
-    pieces = packing.cut_documents(docs, tokenizer("byte_bpe_50k.json"), end_id=2, capacity=64)
+    pieces = packing.cut_documents(docs, tokenizer("byte_bpe_50k.tiktoken"), end_id=2, capacity=64)
     placed = packing.pack(pieces, 64).orderBy("sequence_id", "offset").collect()
     assert sum(row.piece == 0 for row in placed) == len(TEXTS)
     at = Counter()
