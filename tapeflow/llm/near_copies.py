@@ -34,7 +34,7 @@ REGISTERS, MANTISSA = 192, 10
 BANDS, BAND_WIDTH = 40, 5
 
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
-SLACK = 3.0
+SLACK = 4.5
 
 #: Candidates of a band that are compared with each other at once.
 BLOCK = 2_000
