@@ -5,9 +5,9 @@ leading zeros the smallest hash has and a few bits behind them. Documents whose
 registers of some band are candidates. The sketches estimate how similar candidates are, corrected for
 registers that agree by chance, and what may reach the threshold is confirmed on the full sets.
 
-Large groups never become all their pairs. Each band's candidates are first compared with one hub, then with
-the candidate that their sketches find nearest. Whoever is linked by then needs no further comparison among
-each other, and only pairs between documents that are still apart are examined, in blocks.
+Large groups never become all their pairs. Each band's candidates are first compared with one hub, and those
+linked to it need no further comparison among each other. Documents that are still apart are compared in blocks,
+on their full sets and inside one task, which returns only the links that join two groups.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ BANDS, BAND_WIDTH = 40, 5
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
 SLACK = 4.5
 
-#: Candidates of a band that are compared with each other at once.
-BLOCK = 2_000
+#: Candidates of a band that are compared with each other at once, and the shingles that they may have together.
+BLOCK, BLOCK_SHINGLES = 2_000, 2_000_000
 
 _RANDOM = np.random.default_rng(9)
 FACTORS = _RANDOM.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,12 +100,18 @@ def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             h = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), chosen.shape[:2])
             for k in range(BAND_WIDTH):
                 h = _mixed(h + chosen[:, :, k] + np.uint64(k))
-            keys = np.repeat(batch["key"].to_numpy()[at : at + 1_000], BANDS)
-            yield pd.DataFrame({"band": h.ravel().view(np.int64), "key": keys})
+            keys, sizes = (np.repeat(batch[c].to_numpy()[at : at + 1_000], BANDS) for c in ("key", "n"))
+            numbers = np.tile(np.arange(BANDS, dtype=np.int32), len(chosen))
+            yield pd.DataFrame({"band": h.ravel().view(np.int64), "number": numbers, "key": keys, "n": sizes})
+
+
+def _least_estimate(threshold: float) -> float:
+    """The estimate below which a pair can't reach the threshold, but for a negligible chance."""
+    return threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
 
 
 def _confirm(threshold: float):
-    cut = threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    cut = _least_estimate(threshold)
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         full = lru_cache(64)(lambda packed: shingles(decompress(packed)))
@@ -156,28 +162,54 @@ def connect(links: DataFrame) -> DataFrame:
         stars = materialize(smaller.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
 
 
-def _apart(threshold: float, nearest: bool):
-    cut = threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+def _linking(threshold: float):
+    """For a block: links, confirmed on the full sets, that join all components with a link between them.
+
+    A pair is examined in the first band that both documents share, and not at all if links found before in the
+    block already connect it. So there are fewer links than documents.
+    """
+    cut = _least_estimate(threshold)
 
-    def pairs(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        key, component, own = (group[c].to_numpy() for c in ("key", "component", "own"))
+    def pairs(group: pd.DataFrame) -> Iterator[tuple[int, int]]:
+        key, own, packed = (group[c].to_numpy() for c in ("key", "own", "packed"))
+        component = group["component"].to_numpy().copy()
         registers = np.frombuffer(b"".join(group["registers"]), dtype=np.uint16).reshape(len(group), REGISTERS)
-        a, b = [], []
         across = group["block"].iloc[0] != group["with"].iloc[0]
-        for i in range(len(group)):
-            others = np.arange(0 if nearest else i + 1, len(group))
-            others = others[(component[others] != component[i]) & ((own[others] != own[i]) | (not across))]
-            likely = estimate(registers[others], registers[i])
-            near = others[likely >= cut]
-            if nearest and len(near):
-                near = others[[likely.argmax()]]
-            a.append(np.minimum(key[i], key[near]))
-            b.append(np.maximum(key[i], key[near]))
-        return np.concatenate(a or [key[:0]]), np.concatenate(b or [key[:0]])
+        number = group["number"].iloc[0]
+        full = lru_cache(None)(lambda i: shingles(decompress(packed[i])))
+        for i in range(len(group) - 1):
+            apart = (component[i + 1 :] != component[i]) & ((own[i + 1 :] != own[i]) | (not across))
+            others = i + 1 + np.flatnonzero(apart)
+            others = others[estimate(registers[others], registers[i]) >= cut]
+            shared = (registers[others] == registers[i])[:, BAND_REGISTERS].all(axis=2)
+            others = others[shared.argmax(axis=1) == number]
+            if not len(others):
+                continue
+            mine, theirs = full(i), [full(j) for j in others.tolist()]
+            sizes = np.array([len(hashes) for hashes in theirs])
+            hashes = np.concatenate(theirs)
+            found = mine[np.searchsorted(mine, hashes).clip(max=len(mine) - 1)] == hashes
+            common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+            for j in others[common >= threshold * (len(mine) + sizes - common)]:
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    yield tuple(sorted((key[i], key[j])))
+
+    return pairs
+
+
+def _by_block(pairs):
+    """Apply `pairs` to each block of rows that arrive sorted by block."""
+
+    def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for _, group in rows.groupby(["band", "block", "with"], sort=False):
+            yield pd.DataFrame(list(pairs(group)), columns=["a", "b"], dtype="int64")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
+            if not len(batch):
+                continue
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
             group = held.groupby(["band", "block", "with"], sort=False).ngroup().to_numpy()
             ready, held = held[group < group[-1]], held[group == group[-1]]
@@ -185,35 +217,30 @@ def _apart(threshold: float, nearest: bool):
         if held is not None:
             yield from found(held)
 
-    def found(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        for _, group in rows.groupby(["band", "block", "with"], sort=False):
-            a, b = pairs(group)
-            yield pd.DataFrame({"a": a, "b": b})
-
     return compare
 
 
-def pairs_apart(members: DataFrame, components: DataFrame, sketches: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """Candidate pairs of the bands whose documents are in different components and may reach the threshold.
+def links_apart(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (`a`, `b`) that join what is still apart among the candidates of each band.
 
-    With `nearest`, only each document's most similar candidate in another component, by the estimates.
+    `placed` has each candidate's `band`, its `number`, `key`, shingles `n` and the `component` known so far. Every
+    two candidates of a band with several components meet in exactly one block.
     """
-    placed = members.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     mixed = (
-        placed.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low != high").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        placed.groupBy("band").agg(blocks.alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low != high").select("band", "blocks")
     )
     own, other = F.col("own"), F.col("other")
     return (
         placed.join(mixed, "band")
         .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", F.least(own, other).alias("block"), F.greatest(own, other).alias("with"), "own", "key", "component")
-        .join(sketches.select("key", "registers"), "key")
+        .select("band", "number", F.least(own, other).alias("block"), F.greatest(own, other).alias("with"), "own", "key", "component")
+        .join(texts, "key")
         .repartition("band", "block", "with")
         .sortWithinPartitions("band", "block", "with")
-        .mapInPandas(_apart(threshold, nearest), "a long, b long")
-        .distinct()
+        .mapInPandas(_by_block(_linking(threshold)), "a long, b long")
     )
 
 
@@ -235,23 +262,19 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     )
     # Equal sets are linked already; one document stands for them.
     sets = materialize(
-        sketches.filter("n > 0").groupBy("digest").agg(F.min("key").alias("key"), F.first("registers").alias("registers"))
+        sketches.filter("n > 0").groupBy("digest")
+        .agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("registers").alias("registers"))
     )
-    bands = sets.mapInPandas(_band_rows, "band long, key long")
+    bands = sets.mapInPandas(_band_rows, "band long, number int, key long, n long")
     hubs = bands.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key"), "key")).alias("hub"))
     members = materialize(bands.join(hubs.filter("size > 1").select("band", F.col("hub.key").alias("hub")), "band"))
-    candidates = members.select("key").distinct().join(sets, "key")
-    texts = materialize(
-        docs.select(F.col(KEY).alias("key"), compressed("text").alias("packed")).join(candidates.drop("digest"), "key")
-    )
+    candidates = members.select("key").distinct().join(sets.select("key", "registers"), "key")
+    texts = materialize(docs.select(F.col(KEY).alias("key"), compressed("text").alias("packed")).join(candidates, "key"))
     to_hubs = members.filter("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
     links = materialize(confirm_links(to_hubs, texts, threshold))
-    components = connect(links)
-    # Nearest candidates join what belongs together; the last time, whatever is still apart is examined.
-    for nearest in (True, True, False):
-        apart = pairs_apart(members.select("band", "key"), components, sets, threshold, nearest)
-        merged = components.select(F.col("key").alias("a"), F.col("component").alias("b"))
-        components = connect(merged.unionByName(confirm_links(apart, texts, threshold)))
+    linked = links.select(F.col("a").alias("key"), F.col("b").alias("hub"), F.col("b").alias("component"))
+    placed = members.join(linked, ["key", "hub"], "left").withColumn("component", F.coalesce("component", "key"))
+    components = connect(links.unionByName(links_apart(placed, texts, threshold)))
     of_set = (
         sets.join(components, "key", "left").select("digest", F.coalesce("component", "key").alias("component"))
     )
