@@ -64,7 +64,9 @@ def brute_force_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int
     return {key: (len(sets[key]), group[key]) for key in sets}
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("block", [2_000, 2])
+def test_near_copies_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     rng = random.Random(4)
     texts = {}
     for doc_id in range(0, 120, 4):
