@@ -25,7 +25,7 @@ from tapeflow.operators.windows import running_sum
 from tapeflow.plans.exports import write_sequential_dataset
 from tapeflow.plans.ingest import IngestPaths, read_run_manifest, run_ingest
 from tapeflow.schemas import BAR_COLUMNS, MINUTE_TABLE_COLUMNS, QUOTE_DUMPS, TRADE_TICKS
-from tapeflow.session import new_work_dir, use_utc
+from tapeflow.session import materialize, new_work_dir, use_utc
 from tapeflow.sources.lake import read_table
 
 KEY = ["symbol", "minute"]
@@ -37,8 +37,13 @@ def _keys(rows: DataFrame) -> DataFrame:
 
 
 def _in_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows (with utc_now) whose (symbol, minute) is among `keys`."""
-    tagged = rows.withColumn("__minute", minute_floor(F.col("utc_now")))
+    """Rows (with utc_now) whose (symbol, minute) is among `keys`, which aren't empty.
+
+    The keys' time range comes first, so that the scan skips files and row groups outside it.
+    """
+    first, last = keys.agg(F.unix_micros(F.min("minute")), F.unix_micros(F.max("minute"))).first()
+    in_range = F.col("utc_now").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + 60_000_000)))
+    tagged = rows.where(in_range).withColumn("__minute", minute_floor(F.col("utc_now")))
     picked = tagged.join(keys.withColumnRenamed("minute", "__minute"), ["symbol", "__minute"], "left_semi")
     return picked.drop("__minute")
 
@@ -58,10 +63,11 @@ def upsert_minutes(
     recompute: Callable[[DataFrame], DataFrame], staging: str,
 ) -> bool:
     """Replace the rows of `touched` keys and carry cvd_contracts forward; False if nothing was touched."""
+    touched = materialize(touched)
     if touched.isEmpty():
         return False
     stored = spark.read.parquet(store)
-    fresh = recompute(touched)
+    fresh = materialize(recompute(touched))  # read three times below; the lake is scanned once
     first = touched.groupBy("symbol").agg(F.min("minute").alias("__first"))
     affected = stored.join(first, "symbol")
     later = (affected.where(F.col("minute") >= F.col("__first"))
@@ -71,7 +77,7 @@ def upsert_minutes(
     tail = fresh.unionByName(later.select(*fresh.columns))
     tail = running_sum(tail, ["symbol"], "minute", "delta_contracts", "__run").join(base, "symbol", "left")
     changed = tail.withColumn("cvd_contracts", F.col("__run") + F.coalesce(F.col("__base"), F.lit(0.0)))
-    changed = changed.select(*columns).withColumn("day", utc_day(F.col("minute")))
+    changed = materialize(changed.select(*columns).withColumn("day", utc_day(F.col("minute"))))
 
     days = changed.select("day").distinct()
     kept = stored.join(days, "day", "left_semi").join(changed.select(*KEY), KEY, "left_anti")

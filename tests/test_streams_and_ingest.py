@@ -87,6 +87,17 @@ def test_ingest_rerun_converts_nothing(spark, sf_mid):
     assert spark.read.parquet(f"{root}/lake/quote_dumps").count() == lake_rows
 
 
+def test_refresh_merges_new_ticks_into_stored_minutes(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    ticks = read_table(spark, sf_small, "trade_ticks")
+    is_new = F.pmod(F.xxhash64("source_file", "row_in_file"), F.lit(50)) == 0
+    stored, new = ticks.where(~is_new), ticks.where(is_new)
+    refresh.write_store(bars_1m(stored), f"{root}/bars")
+    assert refresh.refresh_bars(spark, f"{root}/bars", stored, new, f"{root}/staging")
+    expected = bars_1m(ticks)
+    assert rows_of(refresh.read_store(spark, f"{root}/bars", expected.columns)) == rows_of(expected)
+
+
 def test_refresh_with_no_new_rows_writes_nothing(spark, sf_small):
     root = tempfile.mkdtemp(prefix="refresh-")
     ticks = read_table(spark, sf_small, "trade_ticks")
