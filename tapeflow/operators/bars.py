@@ -9,7 +9,7 @@ needed, and only the footprint step touches raw ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeflow.functions.timecols import minute_floor
@@ -111,14 +111,14 @@ def bars_1m(ticks: DataFrame, symbol: str | None = None) -> DataFrame:
 
 
 def ticks_at_extremes(ticks: DataFrame) -> DataFrame:
-    """Ticks printed exactly at their minute's high or low, flagged by extreme."""
-    minute = Window.partitionBy(*KEY)
-    rows = valid_ticks(ticks).select(
+    """Ticks printed exactly at their minute's high or low, flagged by extreme.
+
+    The extremes are aggregated first, so raw ticks are never sorted, and not shuffled where that table is small.
+    """
+    rows = valid_ticks(ticks)
+    extremes = rows.groupBy(*KEY).agg(F.max("price").alias("__high"), F.min("price").alias("__low"))
+    flagged = rows.join(extremes, KEY).select(
         "source_file", "row_in_file", "symbol", "minute", "utc_now", "price", "size", "side",
-        F.max("price").over(minute).alias("__high"),
-        F.min("price").over(minute).alias("__low"),
-    )
-    rows = rows.withColumn("at_high", F.col("price") == F.col("__high")).withColumn(
-        "at_low", F.col("price") == F.col("__low")
+        (F.col("price") == F.col("__high")).alias("at_high"), (F.col("price") == F.col("__low")).alias("at_low"),
     )
-    return rows.where(F.col("at_high") | F.col("at_low")).drop("__high", "__low")
+    return flagged.where(F.col("at_high") | F.col("at_low"))
