@@ -24,24 +24,27 @@ def quote_parsed(dump: Column) -> Column:
 
 
 BOOK_FIELDS = ["bid", "bid_size", "ask", "ask_size"]
+BOOK_LABELS = ["Bid", "BidSize", "Ask", "AskSize"]
 
 
 def with_book_fields(df: DataFrame, dump: str = "quote_dump") -> DataFrame:
     """Add bid, bid_size, ask, ask_size (finite numbers, else null) and `parsed` from a dump column.
 
-    The pattern is matched once per field and each number is validated from
-    that one match; the steps are separate columns so no regex runs twice.
+    The pattern is matched once per dump; the short text that it matches is then split at its commas.
     """
-    text = F.col(dump)
+    df = df.withColumn("__book", F.regexp_extract(F.col(dump), QUOTE_PATTERN, 0))
     df = df.withColumns({
-        "parsed": quote_parsed(text),
-        **{f"__{name}_text": F.regexp_extract(text, QUOTE_PATTERN, i + 1) for i, name in enumerate(BOOK_FIELDS)},
+        "parsed": F.coalesce(F.col("__book") != "", F.lit(False)),
+        "__parts": F.split("__book", ","),
+    })
+    df = df.withColumns({
+        f"__{name}_num": parse_number(F.substring(F.ltrim(F.get("__parts", F.lit(i))), len(label) + 2, 2**31 - 1))
+        for i, (name, label) in enumerate(zip(BOOK_FIELDS, BOOK_LABELS))
     })
-    df = df.withColumns({f"__{name}_num": parse_number(F.col(f"__{name}_text")) for name in BOOK_FIELDS})
     df = df.withColumns({
         name: F.when(F.col("parsed"), finite_or_null(F.col(f"__{name}_num"))) for name in BOOK_FIELDS
     })
-    return df.drop(*[f"__{name}_{part}" for name in BOOK_FIELDS for part in ("text", "num")])
+    return df.drop("__book", "__parts", *[f"__{name}_num" for name in BOOK_FIELDS])
 
 
 def spread(bid: Column, ask: Column) -> Column:

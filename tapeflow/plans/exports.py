@@ -10,7 +10,7 @@ from tapeflow.functions.text import symbol_key
 from tapeflow.operators import minute_table as mt
 from tapeflow.operators import rawlog
 from tapeflow.plans.features import trade_ticks
-from tapeflow.session import checkpoint_root, new_work_dir, use_utc
+from tapeflow.session import new_work_dir, use_utc
 from tapeflow.sources.lake import read_table
 from tapeflow.sources.rawfiles import read_log_lines, write_log_files
 from tapeflow.streaming.capture import capture_quotes
@@ -44,44 +44,37 @@ def sequential_dataset(spark: SparkSession, data_dir: str, symbol: str | None =
     return spark.read.parquet(paths["parquet"]).orderBy(*ORDER)
 
 
-def _export(spark: SparkSession, lines: DataFrame, out_dir: str | None, purpose: str) -> DataFrame:
-    """Write the lines as log files and return them, computing them only once.
-
-    The lines are checkpointed to the shared checkpoint folder first; the files
-    and the returned DataFrame both read that copy.
-    """
-    checkpoint_root(spark)
-    lines = lines.checkpoint(eager=True)
-    write_log_files(lines, out_dir or new_work_dir(spark, purpose))
-    return lines
+def _export(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
+    """Write the lines as log files of one kind and return the lines of those files."""
+    out = out_dir or new_work_dir(spark, f"raw-{kind}")
+    write_log_files(lines, out)
+    return read_log_lines(spark, out, glob=f"*__{kind}.csv")
 
 
 def raw_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lake ticks written back as capture-format CSV logs, one per symbol and session."""
     use_utc(spark)
-    return _export(spark, rawlog.export_tick_lines(trade_ticks(spark, data_dir)), out_dir, "raw-tick-export")
+    return _export(spark, rawlog.export_tick_lines(trade_ticks(spark, data_dir)), "ticks_simple", out_dir)
 
 
 def raw_quote_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lake quotes written back as capture-format CSV logs."""
     use_utc(spark)
     lines = rawlog.export_quote_lines(read_table(spark, data_dir, "quote_dumps"))
-    return _export(spark, lines, out_dir, "raw-quote-export")
+    return _export(spark, lines, "quotes", out_dir)
 
 
 def raw_event_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lake session events written back as capture-format CSV logs."""
     use_utc(spark)
     lines = rawlog.export_event_lines(read_table(spark, data_dir, "session_events"))
-    return _export(spark, lines, out_dir, "raw-event-export")
+    return _export(spark, lines, "events", out_dir)
 
 
 def raw_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lake ticks as raw logs, read the files back and parse them as new logs are parsed."""
     use_utc(spark)
-    out = new_work_dir(spark, "raw-tick-roundtrip")
-    write_log_files(rawlog.export_tick_lines(trade_ticks(spark, data_dir)), out)
-    lines = read_log_lines(spark, out, glob="*.txt", name_col="file_name")
+    lines = raw_log_export(spark, data_dir)
     return rawlog.as_lake_rows(rawlog.parse_ticks(lines)).select(
         "source_file", "row_in_file", "utc_now", "symbol", "price", "size", "side"
     )

@@ -90,7 +90,7 @@ def upsert_minutes(
 
 def _read_new(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except Exception as err:  # nothing was published for this kind
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise

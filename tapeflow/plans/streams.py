@@ -3,14 +3,18 @@
 Each job runs its streams with an available-now trigger (everything present,
 then stop) and returns what the stream wrote, read back. The same `start_*`
 functions run continuously with a processing-time trigger.
+
+Tables and checkpoints lie under `root`, by default a fresh folder. A job that was
+stopped goes on where it was when it is called again with the same `root`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeflow.operators import minute_table as mt
 from tapeflow.operators import rawlog
-from tapeflow.schemas import QUOTE_DUMPS, QUOTE_LOG, RAW_LOG_LINES, TRADE_TICKS
+from tapeflow.schemas import MINUTE_TABLE_COLUMNS, QUOTE_DUMPS, QUOTE_LOG, RAW_LOG_LINES, TRADE_TICKS
 from tapeflow.session import new_work_dir, use_utc
 from tapeflow.streaming import capture, features
 from tapeflow.streaming.capture import append_to_table, read_stream
@@ -20,76 +24,96 @@ def _glob(name: str) -> str:
     return f"{name}.parquet"
 
 
-def tick_capture(spark: SparkSession, data_dir: str, min_size: float = 0.0) -> DataFrame:
+def tick_capture(spark: SparkSession, data_dir: str, min_size: float = 0.0, root: str | None = None) -> DataFrame:
     """Capture the trade feed into a tick table; returns the captured ticks."""
     use_utc(spark)
-    root = new_work_dir(spark, "tick-capture")
+    root = root or new_work_dir(spark, "tick-capture")
     capture.start_tick_capture(spark, data_dir, _glob("trade_feed"), f"{root}/ticks", f"{root}/_checkpoint",
                                min_size).awaitTermination()
     return spark.read.parquet(f"{root}/ticks").select("utc_now", "symbol", "price", "size", "side")
 
 
-def quote_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_capture(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Capture the quote feed into a quote table of text dumps."""
     use_utc(spark)
-    root = new_work_dir(spark, "quote-capture")
+    root = root or new_work_dir(spark, "quote-capture")
     capture.start_quote_capture(spark, data_dir, _glob("quote_feed"), f"{root}/quotes",
                                 f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/quotes")
 
 
-def event_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_capture(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Capture session events into an event table."""
     use_utc(spark)
-    root = new_work_dir(spark, "event-capture")
+    root = root or new_work_dir(spark, "event-capture")
     capture.start_event_capture(spark, data_dir, _glob("session_events"), f"{root}/events",
                                 f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/events")
 
 
-def streaming_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_tick_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse raw trade-log lines into typed rows as they arrive."""
     use_utc(spark)
-    root = new_work_dir(spark, "tick-ingest")
+    root = root or new_work_dir(spark, "tick-ingest")
     lines = read_stream(spark, data_dir, _glob("raw_log_lines"), RAW_LOG_LINES)
     append_to_table(rawlog.parse_ticks(lines), f"{root}/ticks", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/ticks")
 
 
-def streaming_bars_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_bars_1m(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-minute bars kept current from the trade table read as a stream."""
     use_utc(spark)
-    root = new_work_dir(spark, "streaming-bars")
+    root = root or new_work_dir(spark, "streaming-bars")
     ticks = read_stream(spark, data_dir, _glob("trade_ticks"), TRADE_TICKS)
     query, store = features.start_bars(ticks, f"{root}/store", f"{root}/_checkpoint", spark)
     query.awaitTermination()
     return store.current_bars()
 
 
-def streaming_trade_speed_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_trade_speed_1m(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-minute trade speed kept current from the trade table read as a stream."""
     use_utc(spark)
-    root = new_work_dir(spark, "streaming-speed")
+    root = root or new_work_dir(spark, "streaming-speed")
     ticks = read_stream(spark, data_dir, _glob("trade_ticks"), TRADE_TICKS)
     query, log = features.start_trade_speed(ticks, f"{root}/store", f"{root}/_checkpoint", spark)
     query.awaitTermination()
     return log.current()
 
 
-def streaming_quote_pressure_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_quote_pressure_1m(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-minute quote pressure kept current from the quote table read as a stream."""
     use_utc(spark)
-    root = new_work_dir(spark, "streaming-pressure")
+    root = root or new_work_dir(spark, "streaming-pressure")
     quotes = read_stream(spark, data_dir, _glob("quote_dumps"), QUOTE_DUMPS)
     query, log = features.start_quote_pressure(quotes, f"{root}/store", f"{root}/_checkpoint", spark)
     query.awaitTermination()
     return log.current()
 
 
-def feed_to_bars(spark: SparkSession, data_dir: str, min_size: float = 0.0) -> DataFrame:
+def streaming_minute_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The minute table kept current from the trade and quote tables, each read as a stream.
+
+    Bars, trade speed and quote pressure are kept by streams of their own, so either table may run ahead; they are
+    joined when the table is read.
+    """
+    use_utc(spark)
+    root = root or new_work_dir(spark, "streaming-minutes")
+    ticks = read_stream(spark, data_dir, _glob("trade_ticks"), TRADE_TICKS)
+    quotes = read_stream(spark, data_dir, _glob("quote_dumps"), QUOTE_DUMPS)
+    marks = f"{root}/_checkpoints"
+    bars_query, bars = features.start_bars(ticks, f"{root}/bars", f"{marks}/bars", spark)
+    speed_query, speed = features.start_trade_speed(ticks, f"{root}/speed", f"{marks}/speed", spark)
+    pressure_query, pressure = features.start_quote_pressure(quotes, f"{root}/pressure", f"{marks}/pressure", spark)
+    for query in (bars_query, speed_query, pressure_query):
+        query.awaitTermination()
+    minutes = mt.minute_table_from_features(bars.current_bars(), pressure.current(), speed.current())
+    return minutes.select(*MINUTE_TABLE_COLUMNS)
+
+
+def feed_to_bars(spark: SparkSession, data_dir: str, min_size: float = 0.0, root: str | None = None) -> DataFrame:
     """Capture the trade feed and keep bars of the captured ticks current."""
     use_utc(spark)
-    root = new_work_dir(spark, "feed-to-bars")
+    root = root or new_work_dir(spark, "feed-to-bars")
     ticks_table = f"{root}/ticks"
     capture.start_tick_capture(spark, data_dir, _glob("trade_feed"), ticks_table, f"{root}/_checkpoints/capture",
                                min_size).awaitTermination()
@@ -99,10 +123,10 @@ def feed_to_bars(spark: SparkSession, data_dir: str, min_size: float = 0.0) -> D
     return store.current_bars()
 
 
-def feed_to_quote_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_quote_pressure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Capture the quote feed as dumps and keep quote pressure of the captured quotes current."""
     use_utc(spark)
-    root = new_work_dir(spark, "feed-to-pressure")
+    root = root or new_work_dir(spark, "feed-to-pressure")
     quotes_table = f"{root}/quotes"
     capture.start_quote_capture(spark, data_dir, _glob("quote_feed"), quotes_table,
                                 f"{root}/_checkpoints/capture").awaitTermination()
