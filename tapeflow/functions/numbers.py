@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A plain decimal number literal: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-DIGITS = 17
-
-# Fast path bounds: multiples of 2**-10 below 2**22 print exactly from their shortest text.
-SHORT_FRACTION_DIGITS = 10
-SHORT_SCALE = 2**SHORT_FRACTION_DIGITS
-SHORT_LIMIT = 2**22
-
 
 def finite_or_null(x: Column) -> Column:
     """The value when finite; NaN and +/-infinity become null."""
@@ -26,98 +23,15 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_LITERAL), text.try_cast("double"))
 
 
-_SPLIT = float(2**27 + 1)  # Veltkamp split constant for 53-bit doubles
-EXACT_LOW, EXACT_HIGH = 1e-5, 1e17  # 17-digit products need 10**s with s <= 22, exact in a double
-
-
-def _with_rounded_digits(df: DataFrame, t: str, x: Column, s: Column, out: str) -> DataFrame:
-    """Add `out` = round_half_even(x * 10**s) when that has 17 digits (else null), and `out`_low.
-
-    10**s is exact for s <= 22. Dekker's product gives p = fl(x * 10**s) and the
-    exact error e, so the product is p + e; with p >= 1e16 > 2**53, p is an even
-    integer and the rounded product is p + rint(e), ties to even.
-    """
-    y = F.pow(F.lit(10.0), s)
-    df = df.withColumns({t + "x": x, t + "y": y})
-    x, y = F.col(t + "x"), F.col(t + "y")
-    df = df.withColumns({t + "xc": F.lit(_SPLIT) * x, t + "yc": F.lit(_SPLIT) * y, t + "p": x * y})
-    df = df.withColumns({t + "xh": F.col(t + "xc") - (F.col(t + "xc") - x),
-                         t + "yh": F.col(t + "yc") - (F.col(t + "yc") - y)})
-    xh, yh, p = F.col(t + "xh"), F.col(t + "yh"), F.col(t + "p")
-    xl, yl = x - xh, y - yh
-    df = df.withColumn(t + "e", (((xh * yh - p) + xh * yl) + xl * yh) + xl * yl)
-    e = F.col(t + "e")
-    low = (p < F.lit(1e16)) | ((p == F.lit(1e16)) & (e < 0))
-    high = (p > F.lit(1e17)) | ((p == F.lit(1e17)) & (e >= 0))
-    q = p.cast("long") + F.rint(e).cast("long")
-    return df.withColumns({out: F.when(~low & ~high, q), out + "_low": low})
-
-
 def with_log_number_text(df: DataFrame, source: str, out: str) -> DataFrame:
     """Add `out`: the double column `source` written as the capture log does.
 
-    The log writes 17 significant digits with no trailing zeros ("G17"): fixed
-    point for decimal exponents -5 < e < 17, else `d.dddE+xx`; null and
-    non-finite values are `NA`. The digits are those of the double's exact
-    binary value, rounded half-even, so 870.4 is written 870.39999999999998 (the
-    JVM's own formatters pad the shortest digits with zeros instead).
-
-    Short binary fractions (quarter ticks, whole sizes) print their exact decimal
-    form, which is also their shortest text. Other magnitudes from 1e-5 to 1e17
-    are multiplied by a power of ten in exact double-double arithmetic. Outside
-    that range, which no price or size comes near, the shortest round-trip text
-    is written.
+    The log writes 17 significant digits with no trailing zeros: fixed point for decimal exponents from -4 to 16,
+    else `d.dddE+xx`; null and non-finite values are `NA`. The digits are those of the double's exact binary value,
+    so 870.4 is written 870.39999999999998. The JVM's formatters pad its shortest digits with zeros instead, which
+    is why this runs in Python, a batch of rows at a time.
     """
-    t = f"__{out}_"
-    v = finite_or_null(F.col(source))
-    df = df.withColumn(t + "v", v)
-    v = F.col(t + "v")
-    av = F.abs(v)
-    scaled = av * F.lit(float(SHORT_SCALE))
-    short = F.coalesce((av < F.lit(float(SHORT_LIMIT))) & (scaled == F.floor(scaled)), F.lit(False))
-    exact = (av >= F.lit(EXACT_LOW)) & (av < F.lit(EXACT_HIGH))
-    df = df.withColumns({t + "short": short, t + "exact": F.coalesce(exact, F.lit(False))})
-    short, exact = F.col(t + "short"), F.col(t + "exact")
-    mid = F.when(exact & ~short, av)
-    s0 = F.least(F.greatest(F.lit(DIGITS - 1) - F.floor(F.log10(mid)), F.lit(0)), F.lit(22))
-    df = df.withColumns({t + "mid": mid, t + "s0": F.when(mid.isNotNull(), s0)})
-    mid, s0 = F.col(t + "mid"), F.col(t + "s0")
-    # log10 can be one off next to a power of ten; one more product fixes s.
-    df = _with_rounded_digits(df, t + "a", mid, s0, t + "q0")
-    s1 = F.when(F.col(t + "q0").isNull(), F.when(F.col(t + "q0_low"), s0 + 1).otherwise(s0 - 1))
-    df = df.withColumn(t + "s1", s1)
-    df = _with_rounded_digits(df, t + "b", mid, F.col(t + "s1"), t + "q1")
-    q = F.coalesce(F.col(t + "q0"), F.col(t + "q1"))
-    # A product that rounds up to 10**17 is written as 1 followed by zeros, one exponent higher.
-    carry = q >= F.lit(10**DIGITS)
-    df = df.withColumns({
-        t + "digits": F.when(carry, F.lit("1" + "0" * (DIGITS - 1))).otherwise(q.cast("string")),
-        t + "e": F.lit(DIGITS - 1) - F.coalesce(F.col(t + "s1"), s0) + carry.cast("int"),
-    })
-    digits, e = F.col(t + "digits"), F.col(t + "e")
-
-    def strip(col: Column) -> Column:
-        return F.rtrim(col, F.lit("0"))
+    def text(numbers: pd.Series) -> pd.Series:
+        return pd.Series(["%.17G" % x if math.isfinite(x) else "NA" for x in numbers.astype(float)], dtype=object)
 
-    int_part = F.substring(digits, 1, (e + 1).cast("int"))
-    frac = strip(F.substring(digits, (e + 2).cast("int"), DIGITS))
-    fixed_pos = F.when(frac == "", int_part).otherwise(F.concat(int_part, F.lit("."), frac))
-    fixed_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), (-e - 1).cast("int")), strip(digits))
-    tail = strip(F.substring(digits, 2, DIGITS))
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(tail == "", F.lit("")).otherwise(F.concat(F.lit("."), tail)),
-        F.lit("E"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("-")),
-        F.lpad(F.abs(e).cast("string"), 2, "0"),
-    )
-    body = F.when((e >= 0) & (e < DIGITS), fixed_pos).when((e < 0) & (e > -5), fixed_neg).otherwise(sci)
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    zero = F.when(v.cast("string").startswith("-"), F.lit("-0")).otherwise(F.lit("0"))
-    # The JVM writes numbers from 1e-3 to 1e7 in plain notation ("7150.75", "2.0").
-    plain = F.regexp_replace(av.cast("string"), r"\.0$", "")
-    short_text = F.when(av >= F.lit(1e-3), plain).otherwise(
-        F.regexp_replace(av.cast(f"decimal(18,{SHORT_FRACTION_DIGITS})").cast("string"), r"\.?0+$", ""))
-    text = (F.when(v == 0, zero).when(short, F.concat(sign, short_text))
-            .when(exact, F.concat(sign, body)).otherwise(v.cast("string")))
-    df = df.withColumn(out, F.coalesce(text, F.lit("NA")))
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+    return df.withColumn(out, F.pandas_udf(text, StringType())(F.col(source)))

@@ -18,9 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read lake table `name` (a Parquet file or folder) under `data_dir`.
 
-    The declared schema is applied so that column types never depend on the files.
+    The declared schema is applied so that column types never depend on the files. Columns that only split the
+    table into folders are left out.
     """
-    return spark.read.schema(LAKE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = LAKE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:

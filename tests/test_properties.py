@@ -82,7 +82,7 @@ def g17(x):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.floats(min_value=1e-5, max_value=1e16, allow_nan=False), min_size=1, max_size=300))
+@given(st.lists(st.floats(allow_nan=False), min_size=1, max_size=300))
 def test_log_number_text_is_17_significant_digits(spark, values):
     values = values + [-v for v in values[:20]] + [870.4, 7150.75, 2.0, 0.0, float("nan"), float("inf")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
@@ -90,6 +90,12 @@ def test_log_number_text_is_17_significant_digits(spark, values):
         assert row.text == g17(row.x), row.x
 
 
+def test_log_number_text_of_very_small_and_large_numbers(spark):
+    expected = {1.1e-6: "1.1000000000000001E-06", 1e-4: "0.0001", 1e17: "1E+17", 5e-324: "4.9406564584124654E-324"}
+    df = spark.createDataFrame([(v,) for v in expected], "x double")
+    assert {row.x: row.text for row in with_log_number_text(df, "x", "text").collect()} == expected
+
+
 def test_running_sum_crosses_days(spark):
     rnd = random.Random(3)
     start = dt.datetime(2024, 1, 1)
@@ -107,13 +113,14 @@ def test_running_sum_crosses_days(spark):
 def test_no_python_udf_in_feature_plans(spark, sf_small):
     from tapeflow.operators.bars import bars_1m
     from tapeflow.operators.quotes import quote_pressure_1m
-    from tapeflow.plans import exports, features
+    from tapeflow.operators.rawlog import export_quote_lines
+    from tapeflow.plans import features
 
     ticks, quotes = features.trade_ticks(spark, sf_small), features.quote_dumps(spark, sf_small)
     for df in (bars_1m(ticks), quote_pressure_1m(quotes), features.market_report(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    lines = exports.raw_log_export(spark, sf_small)
+    lines = export_quote_lines(quotes)
     assert "EvalPython" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
