@@ -132,7 +132,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     led to, which never overlaps them. Positions count code points, `end` exclusive. Every row is kept; null and
     empty texts have no spans. Rows with the same id, or none, are searched on their own.
     """
-    scanned = materialize(scan(with_key(docs)))
+    return find_in_keyed(with_key(docs))
+
+
+def find_in_keyed(docs: DataFrame) -> DataFrame:
+    """As `find_personal_data`, for rows that have their `_key` already, so that the result can be joined to them."""
+    scanned = materialize(scan(docs))
     base = F.concat(*(_places(number, kind) for number, kind in enumerate(FORMS)))
     number = F.array_position(F.array(*map(F.lit, FORMS)), F.col("kind")).cast("int") - 1
     added = discover(scanned).groupBy(KEY).agg(F.collect_list(F.struct(number.alias("kind"), "start", "end")).alias("added"))
@@ -162,6 +167,6 @@ def redact(text: Column, spans: Column) -> Column:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """`docs` with the personal data in `text` replaced by its kind, such as `<email>`; a null text stays null."""
     docs = with_key(docs)
-    found = find_personal_data(docs).filter(F.size("spans") > 0).select(KEY, "spans")
+    found = find_in_keyed(docs).filter(F.size("spans") > 0).select(KEY, "spans")
     own = [F.col(c) if c != "text" else F.coalesce(redact(F.col("text"), F.col("_spans")), "text").alias("text") for c in docs.columns if c != KEY]
     return docs.join(found.withColumnRenamed("spans", "_spans"), KEY, "left").select(*own)

@@ -101,6 +101,19 @@ def test_personal_data_by_form_and_context(spark):
     assert [row.text for row in clean] == ["<phone> é <card>", None]
 
 
+def test_redaction_of_repeated_ids_over_several_partitions(spark):
+    # Made-up addresses. Enough rows that the borders between partitions come from a sample.
+    rows = [(k // 2, f"{'x' * (k % 50)} user{k}@site.example {k}", None, None) for k in range(20_000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        clean = personal_data.redact_documents(docs).select("doc_id", "text").collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert Counter(map(tuple, clean)) == Counter((k // 2, f"{'x' * (k % 50)} <email> {k}") for k in range(20_000))
+
+
 def test_quality_counts_match_python(spark):
     rng = random.Random(5)
     texts = ["\n".join(" ".join(rng.choice("a b c dd e# f g h i j k".split()) for _ in range(rng.randrange(9))) for _ in range(40)) for _ in range(30)]
