@@ -43,10 +43,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences of 1024 tokens."""
+    """The token ids of every document's pieces, with their places in training sequences of 1024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.cut_documents(docs, tokenizer, end_id=2, capacity=1024)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+    return packing.pack_with_ids(pieces, 1024)
 
 
 STAGES = [

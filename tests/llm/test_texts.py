@@ -11,6 +11,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapeflow.llm import bpe, html_text, language_model, packing, personal_data, quality, toxicity
 
 SCHEMA = "doc_id long, text string, ids string, score string"
@@ -63,6 +64,15 @@ def test_packing_places_every_piece(docs):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_corpus_sequences_hold_the_token_ids(spark, docs):
+    codec = bpe.Codec(bpe._read(tokenizer("byte_bpe_50k.tiktoken")))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect()
+    assert all(len(row.ids) == 4 * row.length for row in pieces)
+    for doc_id, text in enumerate(TEXTS[:7]):
+        ids = b"".join(row.ids for row in pieces if row.doc_id == doc_id)
+        assert memoryview(ids).cast("I").tolist() == [*memoryview(codec.encode(text)).cast("I"), 2]
+
+
 def test_packing_plan_is_close_to_the_bound():
     rng = random.Random(3)
     counts = Counter(rng.randrange(1, 1025) for _ in range(20_000))
