@@ -34,6 +34,9 @@ PART_BYTES, POSITION_BITS = 2_000_000, 24
 #: Triggers with more different phrases than this are spread over tasks string by string.
 COMMON_TRIGGER = 10_000
 
+#: Different strings of common triggers that a task holds at a time.
+HELD_STRINGS = 200_000
+
 _RANDOM = np.random.default_rng(20)
 BYTE_HASH = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 MULTIPLIERS = _RANDOM.integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
@@ -200,29 +203,68 @@ def _whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.D
 
 def find_edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Strings in edge phrases that occur earlier, as runs of starts (`key`, `start`, `stop`)."""
-    common = edges.groupBy("trigger").count().filter(F.col("count") > COMMON_TRIGGER).select("trigger", F.lit(True).alias("common"))
-    by_text = (
-        edges.join(common, "trigger", "left")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("trigger", "start", "stop", F.coalesce("common", F.lit(False)).alias("common"))).alias("edges"))
+    common = materialize(edges.groupBy("trigger").count().filter(F.col("count") > COMMON_TRIGGER).select("trigger"))
+    if common.isEmpty():
+        return compare_phrases(texts, edges, length)
+    common = F.broadcast(common)  # at most one row for each `COMMON_TRIGGER` edges
+    rare = compare_phrases(texts, edges.join(common, "trigger", "left_anti"), length)
+    return rare.unionByName(compare_strings(texts, edges.join(common, "trigger", "left_semi"), length))
+
+
+def compare_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """`find_edge_repeats` for triggers with any number of phrases.
+
+    A string's earliest place is a minimum, taken in each task first, so no task gets a row for every document that
+    holds the string. All other places in the edges are repeats.
+    """
+    by_text = edges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("edges"))
+
+    def earliest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(places: dict[bytes, tuple[int, int, int]]) -> pd.DataFrame:
+            return pd.DataFrame([(string, *place) for string, place in places.items()], columns=["string", "key", "edge", "start"])
+
+        places: dict[bytes, tuple[int, int, int]] = {}
+        for batch in batches:
+            for key, packed, found in batch[["key", "packed", "edges"]].itertuples(index=False):
+                data = decompress(packed)
+                for edge in found:
+                    for i in range(edge["start"], edge["stop"] + 1):
+                        string, place = data[i : i + length], (key, edge["start"], i)
+                        places[string] = min(places.get(string, place), place)
+                    if len(places) > HELD_STRINGS:
+                        yield rows(places)
+                        places = {}
+        yield rows(places)
+
+    first = (
+        texts.join(by_text, "key")
+        .mapInPandas(earliest, "string binary, key long, edge int, start int")
+        .groupBy("string").agg(F.min(F.struct("key", "edge", "start")).alias("first"))
+        .groupBy(F.col("first.key").alias("key"), F.col("first.edge").alias("start"))
+        .agg(F.collect_list("first.start").alias("kept"))
     )
+    # What lies between the kept starts of an edge, and between them and its ends, repeats.
+    kept = F.coalesce("kept", F.array().cast("array<int>"))
+    before = F.sort_array(F.concat(F.array(F.col("start") - 1), kept))
+    after = F.sort_array(F.concat(kept, F.array(F.col("stop") + 1)))
+    gaps = F.zip_with(before, after, lambda a, b: F.struct((a + 1).alias("start"), (b - 1).alias("stop")))
+    return edges.join(first, ["key", "start"], "left").select("key", F.inline(F.filter(gaps, lambda gap: gap["start"] <= gap["stop"])))
+
+
+def compare_phrases(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """`find_edge_repeats` for triggers with few phrases: those of a trigger are compared in one place."""
+    by_text = edges.groupBy("key").agg(F.collect_list(F.struct("trigger", "start", "stop")).alias("edges"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, packed, found in batch[["key", "packed", "edges"]].itertuples(index=False):
                 data = decompress(packed)
-                for edge in found:
-                    a, b, trigger = edge["start"], edge["stop"], edge["trigger"]
-                    if edge["common"]:
-                        strings = [data[i : i + length] for i in range(a, b + 1)]
-                        rows += [(xxhash.xxh3_64_intdigest(s) - 2**63, key, a + i, s) for i, s in enumerate(strings)]
-                    else:
-                        rows.append((trigger, key, a, data[a : b + length]))
-            yield pd.DataFrame(rows, columns=["route", "key", "start", "data"])
+                rows += [(edge["trigger"], key, edge["start"], data[edge["start"] : edge["stop"] + length]) for edge in found]
+            yield pd.DataFrame(rows, columns=["trigger", "key", "start", "data"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _whole_groups(batches, "route"):
+        for batch in _whole_groups(batches, "trigger"):
             batch = batch.sort_values(["key", "start"])
             rank, phrase, start = equal_strings(batch["data"].tolist(), length)
             again = pd.Series(rank).duplicated().to_numpy()
@@ -234,9 +276,9 @@ def find_edge_repeats(texts: DataFrame, edges: DataFrame, length: int) -> DataFr
 
     return (
         texts.join(by_text, "key")
-        .mapInPandas(cut, "route long, key long, start int, data binary")
-        .repartition("route")
-        .sortWithinPartitions("route")
+        .mapInPandas(cut, "trigger long, key long, start int, data binary")
+        .repartition("trigger")
+        .sortWithinPartitions("trigger")
         .mapInPandas(compare, "key long, start int, stop int")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,24 @@ def test_repeats_match_brute_force(spark, monkeypatch, common):
     assert [(r.n_bytes, bytes(r.kept)) for r in found] == brute_force_removal([r[1] for r in rows], 100)
 
 
+def test_common_passages_do_not_meet_in_one_group(spark, monkeypatch):
+    compare = repeats.equal_strings
+
+    def small_groups_only(phrases, length):
+        assert max(Counter(phrases).values()) < 100
+        return compare(phrases, length)
+
+    monkeypatch.setattr(repeats, "COMMON_TRIGGER", 100)
+    monkeypatch.setattr(repeats, "equal_strings", small_groups_only)
+    monkeypatch.setattr(repeats, "HELD_STRINGS", 1000, raising=False)
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = word(300)
+    rows = [(k, word(120) + passage + word(120), None, None) for k in range(400)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, bytes(r.kept)) for r in found] == brute_force_removal([r[1] for r in rows], 100)
+
+
 def test_repeats_of_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in ODD], SCHEMA)
     found = repeats.remove_repeats(docs).select("doc_id", "n_bytes", "kept").collect()
