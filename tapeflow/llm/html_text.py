@@ -4,7 +4,8 @@ A standard-library parser streams over the page and cuts it into lines, one for
 that holds text. Lines of an article have much text for each tag; menus, teasers and link lists have
 little. The ratio is smoothed over neighbouring lines with a Gaussian window, a threshold between its
 two clusters tells text from page furniture, and every region with a line above it is kept whole, so
-that a short paragraph between long ones stays.
+that a short paragraph between long ones stays. So does what lies between two such regions side by side,
+as short cells of a table do.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, int]] = []  # of each open element: name, inside furniture, region
-        self.regions = 0
+        self.parents = [0]  # of each region: the one around it
         self.in_article = 0
         self._start_line()
 
@@ -107,13 +108,13 @@ class PageLines(HTMLParser):
                 if name == tag:
                     self._close(tag)
                     break
-                if name in BLOCKS:
+                if name in BLOCKS and not (tag == "tr" and name in ("td", "th")):  # a new row ends the last one's open cell
                     break
         _, furniture, region = self.open[-1] if self.open else ("", False, 0)
         furniture = furniture or self._is_furniture(tag, attrs)
         if tag in REGIONS and not self.in_article:
-            self.regions += 1
-            region = self.regions
+            self.parents.append(region)
+            region = len(self.parents) - 1
         self.in_article += tag == "article"
         self.open.append((tag, furniture, region))
 
@@ -165,7 +166,16 @@ def main_text(html: str | None) -> str:
     visible = np.array([bool(line.text) for line in page.lines])
     above = visible & (smooth >= content_threshold(smooth[visible]))
     regions = {line.region for line, high in zip(page.lines, above, strict=True) if high}
-    return "\n".join(line.text for line in page.lines if line.text and line.region in regions)
+    ends: dict[int, tuple[int, int]] = {}  # of each parent: first and last line of its chosen regions
+    for i, line in enumerate(page.lines):
+        if line.region in regions:
+            parent = page.parents[line.region]
+            ends[parent] = ends.get(parent, (i, i))[0], i
+    between = np.zeros(len(page.lines) + 1, dtype=int)
+    for first, last in ends.values():
+        between[first] += 1
+        between[last + 1] -= 1
+    return "\n".join(line.text for line, inside in zip(page.lines, between.cumsum(), strict=False) if line.text and inside)
 
 
 @F.pandas_udf(StringType())

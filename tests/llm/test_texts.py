@@ -97,6 +97,15 @@ def test_main_text_leaves_page_furniture(spark):
     assert texts == {1: expected, 2: "", 3: "", 4: "plain < text"}
 
 
+def test_main_text_without_article_keeps_short_blocks_between_long_ones():
+    long = [f"Paragraph {k} has many words, so that it stands out from all menus and short lines of the page." for k in range(4)]
+    menu = "<div class='menu'><a href='/'>Home</a></div><div><a href='/a'>A</a> <a href='/b'>B</a></div>"
+    blocks = f"<div>{long[0]}</div><div><b>In</b> <i>short</i></div><div><div>Two</div><div>Three</div></div><div>{long[1]}</div>"
+    table = f"<table><tr><td>{long[2]}<td>1<td>2<tr><td>{long[3]}</table>"
+    assert html_text.main_text(f"<body>{menu}<div>{blocks}</div></body>") == "\n".join([long[0], "In short", "Two", "Three", long[1]])
+    assert html_text.main_text(f"<body>{menu}<div>{table}</div></body>") == "\n".join([long[2], "1", "2", long[3]])
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made-up addresses and numbers.
     odd = ["+1 (555) 010-0199 é 4111 1111 1111 1111", "a@b.c_d@e.f 1.2.3.4.5.6.7.8 256.1.1.1", "9" * 30_000, "1 " * 20_000, None]
