@@ -1,4 +1,4 @@
-"""Ready-made jobs over the `documents`, `labels` and `pages` tables of a data folder.
+"""Ready-made jobs over the `documents`, `labels`, `pages`, `benchmark` and `embeddings` tables of a data folder.
 
 Each function takes (spark, data_dir), runs one operator over the whole table, and returns one row
 per document (or piece, or page) with counts and digests that other systems can compare.
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeflow.llm import bpe, fingerprints, html_text, language_model, near_copies, packing, personal_data, quality, repeats, toxicity
+from tapeflow.llm import (
+    bpe, centroids, fingerprints, html_text, language_model, licenses, near_copies, packing, personal_data, quality, ranked_search, repeats, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,3 +123,20 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scored = language_model.score_documents(docs, _fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where evaluation texts turn up in the corpus."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names, and where."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = [F.array_join(name, ",").alias(name) for name in ("base_labels", "labels")]
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", *joined, "score")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how tight the clusters are."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
