@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeflow.llm.ordered import KEY, with_key
+from tapeflow.llm.ordered import KEY, with_own
 from tapeflow.session import materialize
 
 #: What separates words: all of ASCII but letters and digits.
@@ -209,7 +209,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     each on their own. Existing columns of the seven names are replaced.
     """
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    docs = with_key(docs.drop(*new))
+    docs = with_own(docs, "text", *new)
     matched = materialize(match_rules(docs))
     base = F.col("priority") == 0
     summary = detections(matched).groupBy(KEY).agg(
@@ -224,4 +224,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "score": F.coalesce("score", F.lit(0.0)),
     }
     found = matched.select(KEY, "n_words").join(summary, KEY, "left").select(KEY, *(column.alias(name) for name, column in columns.items()))
-    return docs.drop("text").join(found, KEY).drop(KEY)
+    return docs.select(KEY, "own").join(found, KEY).select("own.*", *new)

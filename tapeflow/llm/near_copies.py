@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeflow.llm.ordered import KEY, compressed, decompress, with_key
+from tapeflow.llm.ordered import KEY, compressed, decompress, with_own
 from tapeflow.session import materialize
 
 #: Words in a shingle.
@@ -255,7 +255,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     than a shingle are linked to those with the same words. Rows with the same id, or none, are told apart by
     their text, and the first of them stands for a group. Existing columns of the three names are replaced.
     """
-    docs = with_key(docs.drop("n_shingles", "component_id", "kept"))
+    docs = with_own(docs, "n_shingles", "component_id", "kept")
     sketches = materialize(
         docs.select(KEY, "doc_id", "text")
         .mapInPandas(_sketch_rows, "key long, doc_id long, n long, digest binary, registers binary")
@@ -284,4 +284,4 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         .join(sketches.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id")), "component")
         .select("key", F.col("n").alias("n_shingles"), "component_id", (F.col("key") == F.col("component")).alias("kept"))
     )
-    return docs.withColumnRenamed(KEY, "key").join(found, "key").drop("key")
+    return docs.select(F.col(KEY).alias("key"), "own").join(found, "key").select("own.*", "n_shingles", "component_id", "kept")

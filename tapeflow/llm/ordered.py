@@ -27,6 +27,15 @@ def with_key(docs: DataFrame) -> DataFrame:
     return materialize(in_order).withColumn(KEY, F.monotonically_increasing_id())
 
 
+def with_own(docs: DataFrame, *new: str) -> DataFrame:
+    """`_key` as in `with_key`, `doc_id`, `text`, and in the struct `own` all columns of `docs` but those named in `new`.
+
+    An operator that works on this and selects `own.*` at its end keeps its caller's columns, whatever their names are.
+    """
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in new))
+    return with_key(docs.select("doc_id", "text", own.alias("own")))
+
+
 @F.pandas_udf(BinaryType())
 def compressed(texts: pd.Series) -> pd.Series:
     """UTF-8 bytes of each text under zstd, to halve what a shuffle of whole texts moves; null counts as empty."""

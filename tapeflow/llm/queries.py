@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tapeflow.llm import (
     bpe, centroids, fingerprints, html_text, language_model, licenses, near_copies, packing, personal_data, quality, ranked_search, repeats, toxicity,
 )
+from tapeflow.session import use_small_batches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

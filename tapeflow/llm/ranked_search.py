@@ -16,6 +16,7 @@ The results are exact, whatever is skipped.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from tapeflow.llm.ordered import KEY, with_key
 from tapeflow.session import materialize, new_work_dir
 
 #: A segment closes when it holds this many bytes of text or documents; a longer text is a segment of its own.
-SEGMENT_BYTES, SEGMENT_DOCS = 24_000_000, 60_000
+SEGMENT_BYTES, SEGMENT_DOCS = 8_000_000, 60_000
 
 #: Documents in a block of a posting list.
 BLOCK = 128
@@ -109,7 +110,7 @@ class Packed:
         return values
 
 
-def _segment(keys: list[int], lengths: list[int], n_lists: list[int], lists: list[int], counts: list[int], terms: list[bytes]) -> tuple:
+def _segment(keys: array, lengths: array, n_lists: array, lists: array, counts: array, terms: list[bytes]) -> tuple:
     """One row of the index. `lists` and `counts` run over the documents, `n_lists` entries for each."""
     order = np.argsort(np.array(keys, dtype=np.int64), kind="stable")
     place = np.empty(len(keys), dtype=np.int64)
@@ -139,7 +140,10 @@ def _segments(n_docs: int, n_all: int):
         def row() -> pd.DataFrame:
             return pd.DataFrame([_segment(*columns, list(numbers))], columns=[field.split()[0] for field in SEGMENT.split(", ")])
 
-        columns, numbers, size = ([], [], [], [], []), defaultdict(lambda: len(numbers)), 0
+        def empty() -> tuple[array, ...]:
+            return tuple(array(kind) for kind in "qqiii")
+
+        columns, numbers, size = empty(), defaultdict(lambda: len(numbers)), 0
         for batch in batches:
             for key, text in batch[[KEY, "text"]].itertuples(index=False):
                 found = count_terms(text)
@@ -147,7 +151,7 @@ def _segments(n_docs: int, n_all: int):
                     continue
                 if columns[0] and (size + len(text) > SEGMENT_BYTES or len(columns[0]) == SEGMENT_DOCS):
                     yield row()
-                    columns, size = ([], [], [], [], []), 0
+                    columns, size = empty(), 0
                     numbers = defaultdict(lambda: len(numbers))
                 keys, lengths, n_lists, lists, counts = columns
                 keys.append(key)

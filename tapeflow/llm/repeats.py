@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeflow.llm.ordered import KEY, compressed, decompress, with_key
+from tapeflow.llm.ordered import KEY, compressed, decompress, with_own
 from tapeflow.session import materialize
 
 #: Bytes in the grams that triggers are chosen from; a power of two.
 GRAM = 16
 
 #: Texts are parsed about this many bytes at a time; positions in a part take `POSITION_BITS`.
-PART_BYTES, POSITION_BITS = 2_000_000, 24
+PART_BYTES, POSITION_BITS = 500_000, 24
 
 #: Triggers with more different phrases than this are spread over tasks string by string.
 COMMON_TRIGGER = 10_000
@@ -87,8 +87,8 @@ def parse_phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
 def _parts(batch: pd.DataFrame, length: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Key, offset and bytes of the batch's texts in key order, in parts; a very long text is cut so that no string is lost."""
     part, size = [], 0
-    for key, text in batch.sort_values(KEY)[[KEY, "text"]].itertuples(index=False):
-        data = (text or "").encode()
+    for key, packed in batch.sort_values("key")[["key", "packed"]].itertuples(index=False):
+        data = decompress(packed)
         for offset in range(0, max(len(data) - length + 1, 1), PART_BYTES):
             piece = data[offset : offset + PART_BYTES + length - 1]
             if part and size + len(piece) > PART_BYTES:
@@ -135,13 +135,13 @@ def _parse(length: int):
     return parse
 
 
-def find_phrases(docs: DataFrame, length: int) -> DataFrame:
+def find_phrases(texts: DataFrame, length: int) -> DataFrame:
     """Phrases with repeats: whole ones (`edge` false), and those that share their trigger with others (`edge` true).
 
     Each task sends a phrase once, however often it occurs there, so a passage in very many documents
     meets in one place as one row for each task.
     """
-    parsed = docs.select(KEY, "text").mapInPandas(
+    parsed = texts.select("key", "packed").mapInPandas(
         _parse(length), "route long, other long, key long, start int, more int, state int"
     )
     same_phrase = Window.partitionBy("route", "other")
@@ -237,7 +237,7 @@ def compare_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFram
         yield rows(places)
 
     first = (
-        texts.join(by_text, "key")
+        texts.select("key", "packed").join(by_text, "key")
         .mapInPandas(earliest, "string binary, key long, edge int, start int")
         .groupBy("string").agg(F.min(F.struct("key", "edge", "start")).alias("first"))
         .groupBy(F.col("first.key").alias("key"), F.col("first.edge").alias("start"))
@@ -275,7 +275,7 @@ def compare_phrases(texts: DataFrame, edges: DataFrame, length: int) -> DataFram
             yield pd.DataFrame({"key": keys[new], "start": starts[new], "stop": starts[last]})
 
     return (
-        texts.join(by_text, "key")
+        texts.select("key", "packed").join(by_text, "key")
         .mapInPandas(cut, "trigger long, key long, start int, data binary")
         .repartition("trigger")
         .sortWithinPartitions("trigger")
@@ -296,36 +296,30 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts the first stays. Rows with the same id, or none, are ordered by their text. Existing columns of
     the three names are replaced.
     """
-    docs = with_key(docs.drop("kept", "n_bytes", "removed"))
-    found = materialize(find_phrases(docs, length))
-    texts = docs.select(F.col(KEY).alias("key"), compressed("text").alias("packed"))
+    docs = with_own(docs, "text", "kept", "n_bytes", "removed")
+    # Stored, so that each later step reads compressed texts and runs one Python function on them.
+    texts = materialize(docs.select(F.col(KEY).alias("key"), "own", compressed("text").alias("packed")))
+    found = materialize(find_phrases(texts, length))
     at_edges = find_edge_repeats(texts, found.filter("edge").drop("edge"), length)
     repeats = (
         found.filter("not edge").select("key", "start", "stop").unionByName(at_edges)
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats"))
     )
-    own = [c for c in docs.columns if c not in ("text", KEY)]
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for packed, found in batch[["packed", "repeats"]].itertuples(index=False):
-                data, removed = decompress(packed), []
-                for run in found if found is not None else ():
-                    start, end = run["start"], run["stop"] + length
-                    if removed and start <= removed[-1][1]:
-                        removed[-1][1] = max(end, removed[-1][1])
-                    else:
-                        removed.append([start, end])
-                edges = [0, *(edge for run in removed for edge in run), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((kept.decode(errors="ignore"), kept, len(data), [{"start": a, "end": b} for a, b in removed]))
-            result = pd.DataFrame(rows, columns=["text", "kept", "n_bytes", "removed"])
-            yield pd.concat([batch[own].reset_index(drop=True), result], axis=1)
-
-    schema = "".join(f"`{name}` {kind}, " for name, kind in docs.select(own).dtypes)
-    return (
-        docs.select(*own, F.col(KEY).alias("key"), compressed("text").alias("packed"))
-        .join(repeats, "key", "left")
-        .mapInPandas(remove, f"{schema}text string, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
-    )
+    @F.pandas_udf("text string, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
+    def remove(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows = []
+        for packed, found in zip(texts, repeats, strict=True):
+            data, removed = decompress(packed), []
+            for run in found if found is not None else ():
+                start, end = run["start"], run["stop"] + length
+                if removed and start <= removed[-1][1]:
+                    removed[-1][1] = max(end, removed[-1][1])
+                else:
+                    removed.append([start, end])
+            edges = [0, *(edge for run in removed for edge in run), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            rows.append((kept.decode(errors="ignore"), kept, len(data), [{"start": a, "end": b} for a, b in removed]))
+        return pd.DataFrame(rows, columns=["text", "kept", "n_bytes", "removed"])
+
+    return texts.join(repeats, "key", "left").select("own", remove("packed", "repeats").alias("left")).select("own.*", "left.*")

@@ -93,8 +93,8 @@ def learn_lexicon(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> dict
 
 
 def vote(docs: DataFrame, lexicon: dict[str, int]) -> DataFrame:
-    """`docs` plus one column for each voter: 0, or 1 to 3 by how much it finds."""
-    own = [c for c in docs.columns if c not in VOTERS]
+    """The columns of `docs` in a struct `own`, and one column for each voter: 0, or 1 to 3 by how much it finds."""
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most MAX_TERMS entries
 
     @F.pandas_udf("array<int>")
@@ -113,8 +113,8 @@ def vote(docs: DataFrame, lexicon: dict[str, int]) -> DataFrame:
                 ])
             yield pd.Series(rows)
 
-    voted = docs.select(*own, votes("text").alias("_votes"))
-    return voted.select(*own, *(F.col("_votes")[k].alias(name) for k, name in enumerate(VOTERS)))
+    voted = docs.select(own.alias("own"), votes("text").alias("votes"))
+    return voted.select("own", *(F.col("votes")[k].alias(name) for k, name in enumerate(VOTERS)))
 
 
 def label_model(votes: np.ndarray, n: np.ndarray, iterations: int = 30) -> np.ndarray:
@@ -187,13 +187,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     anything, and equal texts get equal scores. Without labels of both kinds there is no lexicon, and only
     patterns speak. An existing `score` column is replaced.
     """
-    voted = materialize(vote(docs.drop("score"), learn_lexicon(labelled)).drop("text"))
-    return _with_score(voted, fit_classifier(voted))
+    kept = [F.col(f"own.`{name}`") for name in docs.columns if name not in ("text", "score")]
+    voted = materialize(vote(docs, learn_lexicon(labelled)).select(F.struct(*kept).alias("own"), *VOTERS))
+    return _with_score(voted, fit_classifier(voted)).select("own.*", "score")
 
 
 def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of `docs` whose toxicity, as in `score_toxicity`, is under `threshold`; their columns stay as they are."""
     voted = vote(docs, learn_lexicon(labelled))
-    return _with_score(voted.withColumnRenamed("score", "_score") if "score" in docs.columns else voted, fit_classifier(voted)).filter(
-        F.col("score") < threshold
-    ).select(*(F.col("_score").alias("score") if c == "score" else c for c in docs.columns))
+    return _with_score(voted, fit_classifier(voted)).filter(F.col("score") < threshold).select("own.*")
