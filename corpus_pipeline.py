@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeflow.llm import near_copies, packing, personal_data, repeats, toxicity
-from tapeflow.session import new_work_dir
+from tapeflow.session import new_work_dir, use_small_batches
 
 
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -23,17 +23,20 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     return toxicity.without_toxic(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-copies."""
+    use_small_batches(spark)
     return near_copies.group_near_copies(docs).filter("kept").select(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with passages of 100 bytes and more only where they occur first."""
+    use_small_batches(spark)
     return _with_length(repeats.remove_repeats(docs), docs.columns)
 
 
@@ -44,6 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document's pieces, with their places in training sequences of 1024 tokens."""
+    use_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.cut_documents(docs, tokenizer, end_id=2, capacity=1024)
     return packing.pack_with_ids(pieces, 1024)

@@ -13,6 +13,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Documents are long rows: hand them to Python workers fewer at a time, so that a batch takes some megabytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
