@@ -60,17 +60,16 @@ def nearest_rank_quantiles(
     )
 
     ranked = slices.join(F.broadcast(slice_offsets), "__slice")
+    upper = F.col("__slice_offset") + F.col("__cum_in_slice")
     if groups:
-        # One row per group: its size and the rows of all earlier groups.
-        group_sizes = counted.groupBy(*groups).agg(F.sum("__cnt").alias("n"))
-        earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
-        group_offsets = group_sizes.withColumn("__group_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        ranked = ranked.join(group_offsets, groups)
+        # A group's rows lie together in the global order, from its smallest position on.
+        extent = ranked.groupBy(*groups).agg(F.sum("__cnt").alias("n"), F.min(upper - F.col("__cnt")).alias("__group_offset"))
+        ranked = ranked.join(extent, groups)
     else:
         # A single pooled group: its size is one scalar, computed once.
         n = counted.agg(F.sum("__cnt")).scalar()
         ranked = ranked.withColumns({"n": n, "__group_offset": F.lit(0).cast("long")})
-    upper = F.col("__slice_offset") + F.col("__cum_in_slice") - F.col("__group_offset")
+    upper -= F.col("__group_offset")
     lower = upper - F.col("__cnt")
     picks = []
     for name, p in probs.items():
