@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeflow.operators import bars as bars_ops
-from tapeflow.operators import coverage, minute_table as mt, quotes, ranking, report, settings, speed, stats, value_area
+from tapeflow.operators import volume_bars as volume_ops
+from tapeflow.operators import book_time, coverage, minute_table as mt, quotes, ranking, report, settings, speed, stats, value_area
 from tapeflow.session import checkpoint_root, materialize, new_work_dir, use_utc
 from tapeflow.sources.lake import read_table, require_rows
 
@@ -202,6 +203,17 @@ def value_area_1d(spark: SparkSession, data_dir: str, symbol: str | None = None,
     return value_area.value_area_1d(footprint_1m(spark, data_dir, symbol), share)
 
 
+def volume_bars(spark: SparkSession, data_dir: str, symbol: str | None = None, bar_size: int = 1000) -> DataFrame:
+    """Order-flow bars of a fixed number of contracts."""
+    return volume_ops.volume_bars(trade_ticks(spark, data_dir), bar_size, symbol)
+
+
+def time_weighted_book_1m(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    """One-minute book state in which each quote counts as long as it stood."""
+    use_utc(spark)
+    return book_time.time_weighted_book_1m(read_table(spark, data_dir, "quote_dumps"), symbol=symbol)
+
+
 def session_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logger settings in force during each capture session."""
     use_utc(spark)
