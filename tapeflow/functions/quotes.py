@@ -18,10 +18,6 @@ QUOTE_PATTERN = r"Bid=([^,]+), *BidSize=([^,]+), *Ask=([^,]+), *AskSize=([^, }]+
 QUOTE_TYPE_NAME = "Quote"
 
 
-def quote_parsed(dump: Column) -> Column:
-    """True when the dump holds the four book fields (null dumps give false)."""
-    return F.coalesce(dump.rlike(QUOTE_PATTERN), F.lit(False))
-
 
 BOOK_FIELDS = ["bid", "bid_size", "ask", "ask_size"]
 BOOK_LABELS = ["Bid", "BidSize", "Ask", "AskSize"]

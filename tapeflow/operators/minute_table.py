@@ -11,29 +11,38 @@ from tapeflow.operators.speed import LARGE_TRADE
 from tapeflow.schemas import MINUTE_TABLE_COLUMNS
 
 
-def bars_with_speed(
-    ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE, cvd: bool = True
-) -> DataFrame:
-    """Bars (with cumulative delta unless `cvd` is false) plus the four trade-speed measures, in one tick pass.
-
-    Speed needs only counts and sums that the footprint levels can carry, so the
-    minute table neither scans the ticks twice nor joins bars to a speed table.
-    """
-    levels = levels_with_order(
+def levels_with_sizes(ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE) -> DataFrame:
+    """Footprint levels that also count trades with a size (`sized`) and large ones (`large`)."""
+    return levels_with_order(
         ticks, symbol,
         extra_aggs=(
             F.count("size").alias("sized"),
             F.count_if(F.col("size") >= F.lit(float(large_trade))).alias("large"),
         ),
     )
+
+
+def bars_with_speed_from_levels(levels: DataFrame) -> DataFrame:
+    """Bars without cumulative delta plus the four trade-speed measures, from `levels_with_sizes`."""
     bars = bars_from_levels(levels, extra_aggs=(F.sum("sized").alias("sized"), F.sum("large").alias("large")))
-    bars = bars.select(
+    return bars.select(
         "*",
         F.col("trades_count").alias("trades_per_min"),
         F.try_divide(F.col("contracts_total"), F.col("sized")).alias("avg_contract_size"),
         F.col("contracts_total").alias("contracts_total_right"),
         F.col("large").alias("large_trades_count"),
     )
+
+
+def bars_with_speed(
+    ticks: DataFrame, symbol: str | None = None, large_trade: float = LARGE_TRADE, cvd: bool = True
+) -> DataFrame:
+    """Bars (with cumulative delta unless `cvd` is false) plus the four trade-speed measures, in one tick pass.
+
+    Speed needs only counts and sums that the footprint levels can carry, so the
+    minute table neither scans the ticks twice nor joins bars to a speed table.
+    """
+    bars = bars_with_speed_from_levels(levels_with_sizes(ticks, symbol, large_trade))
     return with_cvd(bars, materialized=True) if cvd else bars
 
 

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeflow.operators import minute_table as mt
 from tapeflow.operators import rawlog
-from tapeflow.schemas import MINUTE_TABLE_COLUMNS, QUOTE_DUMPS, QUOTE_LOG, RAW_LOG_LINES, TRADE_TICKS
+from tapeflow.schemas import QUOTE_DUMPS, QUOTE_FEED, RAW_LOG_LINES, TRADE_FEED, TRADE_TICKS
 from tapeflow.session import new_work_dir, use_utc
 from tapeflow.streaming import capture, features
 from tapeflow.streaming.capture import append_to_table, read_stream
@@ -75,9 +74,9 @@ def streaming_trade_speed_1m(spark: SparkSession, data_dir: str, root: str | Non
     use_utc(spark)
     root = root or new_work_dir(spark, "streaming-speed")
     ticks = read_stream(spark, data_dir, _glob("trade_ticks"), TRADE_TICKS)
-    query, log = features.start_trade_speed(ticks, f"{root}/store", f"{root}/_checkpoint", spark)
+    query, store = features.start_trade_speed(ticks, f"{root}/store", f"{root}/_checkpoint", spark)
     query.awaitTermination()
-    return log.current()
+    return store.current()
 
 
 def streaming_quote_pressure_1m(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -85,52 +84,40 @@ def streaming_quote_pressure_1m(spark: SparkSession, data_dir: str, root: str |
     use_utc(spark)
     root = root or new_work_dir(spark, "streaming-pressure")
     quotes = read_stream(spark, data_dir, _glob("quote_dumps"), QUOTE_DUMPS)
-    query, log = features.start_quote_pressure(quotes, f"{root}/store", f"{root}/_checkpoint", spark)
+    query, store = features.start_quote_pressure(quotes, f"{root}/store", f"{root}/_checkpoint", spark)
     query.awaitTermination()
-    return log.current()
+    return store.current()
 
 
 def streaming_minute_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The minute table kept current from the trade and quote tables, each read as a stream.
-
-    Bars, trade speed and quote pressure are kept by streams of their own, so either table may run ahead; they are
-    joined when the table is read.
-    """
+    """The minute table kept current from the trade and quote tables, each read as a stream; either may run ahead."""
     use_utc(spark)
     root = root or new_work_dir(spark, "streaming-minutes")
-    ticks = read_stream(spark, data_dir, _glob("trade_ticks"), TRADE_TICKS)
-    quotes = read_stream(spark, data_dir, _glob("quote_dumps"), QUOTE_DUMPS)
-    marks = f"{root}/_checkpoints"
-    bars_query, bars = features.start_bars(ticks, f"{root}/bars", f"{marks}/bars", spark)
-    speed_query, speed = features.start_trade_speed(ticks, f"{root}/speed", f"{marks}/speed", spark)
-    pressure_query, pressure = features.start_quote_pressure(quotes, f"{root}/pressure", f"{marks}/pressure", spark)
-    for query in (bars_query, speed_query, pressure_query):
+    store = features.MinuteTableStore(spark, f"{root}/store")
+    running = [
+        store.follow(kind, read_stream(spark, data_dir, _glob(table), schema), f"{root}/_checkpoints/{kind}")
+        for kind, table, schema in (("trades", "trade_ticks", TRADE_TICKS), ("quotes", "quote_dumps", QUOTE_DUMPS))
+    ]
+    for query in running:
         query.awaitTermination()
-    minutes = mt.minute_table_from_features(bars.current_bars(), pressure.current(), speed.current())
-    return minutes.select(*MINUTE_TABLE_COLUMNS)
+    return store.current_minutes()
 
 
 def feed_to_bars(spark: SparkSession, data_dir: str, min_size: float = 0.0, root: str | None = None) -> DataFrame:
-    """Capture the trade feed and keep bars of the captured ticks current."""
+    """Capture the trade feed into a tick table and keep bars of the captured ticks current, in one stream."""
     use_utc(spark)
     root = root or new_work_dir(spark, "feed-to-bars")
-    ticks_table = f"{root}/ticks"
-    capture.start_tick_capture(spark, data_dir, _glob("trade_feed"), ticks_table, f"{root}/_checkpoints/capture",
-                               min_size).awaitTermination()
-    captured = read_stream(spark, ticks_table, "*.parquet", TRADE_TICKS)
-    query, store = features.start_bars(captured, f"{root}/store", f"{root}/_checkpoints/bars", spark)
+    ticks = capture.capture_ticks(read_stream(spark, data_dir, _glob("trade_feed"), TRADE_FEED), min_size, keep_position=True)
+    query, store = features.start_bars(ticks, f"{root}/store", f"{root}/_checkpoint", spark, table=f"{root}/ticks")
     query.awaitTermination()
     return store.current_bars()
 
 
 def feed_to_quote_pressure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Capture the quote feed as dumps and keep quote pressure of the captured quotes current."""
+    """Capture the quote feed as dumps into a quote table and keep their quote pressure current, in one stream."""
     use_utc(spark)
     root = root or new_work_dir(spark, "feed-to-pressure")
-    quotes_table = f"{root}/quotes"
-    capture.start_quote_capture(spark, data_dir, _glob("quote_feed"), quotes_table,
-                                f"{root}/_checkpoints/capture").awaitTermination()
-    captured = read_stream(spark, quotes_table, "*.parquet", QUOTE_LOG)
-    query, log = features.start_quote_pressure(captured, f"{root}/store", f"{root}/_checkpoints/pressure", spark)
+    quotes = capture.capture_quotes(read_stream(spark, data_dir, _glob("quote_feed"), QUOTE_FEED))
+    query, store = features.start_quote_pressure(quotes, f"{root}/store", f"{root}/_checkpoint", spark, table=f"{root}/quotes")
     query.awaitTermination()
-    return log.current()
+    return store.current()

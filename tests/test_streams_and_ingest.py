@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeflow.operators.bars import bars_1m
+from tapeflow.operators.minute_table import minute_table
 from tapeflow.plans import ingest, refresh, streams
 from tapeflow.schemas import TRADE_TICKS
 from tapeflow.sources.lake import read_table
 from tapeflow.streaming import capture, features
 
-from conftest import rows_of
+from conftest import DATA_ROOT, rows_of
 
 
 def split_into_files(df, folder: str, parts: int) -> list[str]:
@@ -108,22 +110,40 @@ def test_refresh_with_no_new_rows_writes_nothing(spark, sf_small):
     assert rows_of(refresh.read_store(spark, store, bars_1m(ticks).columns)) == rows_of(bars_1m(ticks))
 
 
-def test_upsert_log_snapshots_keep_the_latest_values(spark):
-    from tapeflow.streaming.upsert import UpsertLog
-
-    # Made-up updates: each batch restates some keys; later batches win.
-    schema = "symbol string, minute timestamp, value double"
-    root = tempfile.mkdtemp(prefix="upsert-")
-    log = UpsertLog(spark, f"{root}/log", ["symbol", "minute"], spark.createDataFrame([], schema).schema,
-                    snapshot_every=2)
-    expected = {}
-    for batch in range(7):
-        rows = [(s, dt.datetime(2024, 1, 1 + (batch + i) % 3, 10, i), float(batch * 10 + i))
-                for i, s in enumerate(["a", "b", "c"][: 1 + batch % 3])]
-        log.write_batch(spark.createDataFrame(rows, schema), batch)
-        expected.update({(s, m): v for s, m, v in rows})
-    assert log._latest_snapshot() == 6
-    got = {(r.symbol, r.minute): r.value for r in log.current().collect()}
-    assert got == expected
-    day = sorted({m.date() for _, m in expected})[0]
-    assert {(r.symbol, r.minute) for r in log.current([day]).collect()} == {k for k in expected if k[1].date() == day}
+def in_thirds(rows):
+    """Late rows first: the last third in time, then the first, then the rest with rows that have no time."""
+    third = F.ntile(3).over(Window.orderBy("utc_now"))
+    numbered = rows.withColumn("third", F.when(F.col("utc_now").isNotNull(), third).otherwise(2))
+    return [numbered.where(F.col("third") == k).drop("third") for k in (3, 1, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_minute_table_of_late_and_retried_batches(spark, folder):
+    data_dir = str(DATA_ROOT / folder)
+    ticks, quotes = read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "quote_dumps")
+    store = features.MinuteTableStore(spark, f"{tempfile.mkdtemp(prefix='minutes-')}/store")
+    assert store.current_minutes().count() == 0
+    for batch, (late_ticks, late_quotes) in enumerate(zip(in_thirds(ticks), in_thirds(quotes), strict=True)):
+        store.add("quotes", late_quotes, batch)
+        store.add("trades", late_ticks, batch)
+        store.add("trades", late_ticks, batch)  # a batch that is tried again after a failure
+    assert rows_of(store.current_minutes()) == rows_of(minute_table(ticks, quotes))
+
+
+def test_feed_to_bars_goes_on_after_a_stop(spark, sf_small):
+    root, feed = tempfile.mkdtemp(prefix="feed-"), spark.read.parquet(f"{sf_small}/trade_feed.parquet")
+    parts = in_thirds(feed)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in/trade_feed.parquet")
+        found = streams.feed_to_bars(spark, f"{root}/in", root=f"{root}/out")
+    stored = spark.read.parquet(f"{root}/out/ticks").drop("batch")
+    assert stored.count() == feed.count()
+    assert rows_of(found) == rows_of(bars_1m(stored))
+
+
+def test_event_capture_goes_on_after_a_stop(spark, sf_small):
+    root, events = tempfile.mkdtemp(prefix="events-"), read_table(spark, sf_small, "session_events")
+    for part in in_thirds(events):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/in/session_events.parquet")
+        found = streams.event_capture(spark, f"{root}/in", root=f"{root}/out")
+    assert rows_of(found) == rows_of(capture.capture_events(events))
