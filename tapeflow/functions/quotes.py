@@ -17,8 +17,6 @@ QUOTE_PATTERN = r"Bid=([^,]+), *BidSize=([^,]+), *Ask=([^,]+), *AskSize=([^, }]+
 
 QUOTE_TYPE_NAME = "Quote"
 
-
-
 BOOK_FIELDS = ["bid", "bid_size", "ask", "ask_size"]
 BOOK_LABELS = ["Bid", "BidSize", "Ask", "AskSize"]
 

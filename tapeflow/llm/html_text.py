@@ -5,7 +5,7 @@ that holds text. Lines of an article have much text for each tag; menus, teasers
 little. The ratio is smoothed over neighbouring lines with a Gaussian window, a threshold between its
 two clusters tells text from page furniture, and every region with a line above it is kept whole, so
 that a short paragraph between long ones stays. So does what lies between two such regions side by side,
-as short cells of a table do.
+as short cells of a table do, and on pages without an article the short blocks right before and after them.
 """
 
 from __future__ import annotations
@@ -41,6 +41,15 @@ FURNITURE_NAMES = frozenset(
     " signup sitenav social sponsor sponsored subscribe subscription teaser toolbar widget".split()
 )
 
+#: Of these, the names of reader comments; an article inside them is a comment as well.
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
+
+#: Words that tell of a page with or without something, as in `has-sidebar`; what follows them names no element.
+TELLING = frozenset("has have hide is no not with without".split())
+
+#: How surely an element is no part of the main text: it is, its name speaks against it, it never is.
+TEXT, NAMED, NEVER = range(3)
+
 #: Elements that hold a region of the page; text belongs to the outermost article, or else to the innermost of these.
 REGIONS = frozenset("article main section div td body".split())
 
@@ -60,6 +69,9 @@ class Line(NamedTuple):
     text: str
     ratio: float
     region: int
+    furniture: int
+    linked: bool
+    in_article: bool
 
 
 class PageLines(HTMLParser):
@@ -68,7 +80,7 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # of each open element: name, inside furniture, region
+        self.open: list[tuple[str, int, int]] = []  # of each open element: name, how surely furniture, region
         self.parents = [0]  # of each region: the one around it
         self.in_article = 0
         self._start_line()
@@ -80,20 +92,30 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, furniture, region = self.open[-1] if self.open else ("", False, 0)
+            _, furniture, region = self.open[-1] if self.open else ("", TEXT, 0)
             ratio = max(len(text) - self.link_chars, 0) / max(self.tags, 1)
-            self.lines.append(Line("" if furniture else text, 0.0 if furniture else ratio, region))
+            self.lines.append(Line(text, ratio, region, furniture, 2 * self.link_chars > len(text), self.in_article > 0))
         self._start_line()
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE:
-            return True
-        if tag == "header":
-            return not self.in_article
-        if tag in ("html", "body", "article", "main"):
-            return False
+    def _furniture(self, tag: str, attrs: list[tuple[str, str | None]], around: int) -> int:
+        """How surely an element is furniture, inside one for which that is `around`."""
+        if around == NEVER or tag in FURNITURE or (tag == "header" and not self.in_article):
+            return NEVER
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        return bool(named) and any(word.lower() in FURNITURE_NAMES for word in NAME.findall(named))
+        words = {word for name in named.split() for word in self._names(name)}
+        if words & COMMENT_NAMES and tag not in ("html", "body", "main"):
+            return NEVER
+        if tag in ("html", "body", "article", "main"):
+            return TEXT
+        return max(around, NAMED if words & FURNITURE_NAMES else TEXT)
+
+    @staticmethod
+    def _names(name: str) -> Iterator[str]:
+        """The words of a class name, up to one that tells of something else."""
+        for word in NAME.findall(name):
+            if word.lower() in TELLING:
+                return
+            yield word.lower()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -110,14 +132,21 @@ class PageLines(HTMLParser):
                     break
                 if name in BLOCKS and not (tag == "tr" and name in ("td", "th")):  # a new row ends the last one's open cell
                     break
-        _, furniture, region = self.open[-1] if self.open else ("", False, 0)
-        furniture = furniture or self._is_furniture(tag, attrs)
+        _, furniture, region = self.open[-1] if self.open else ("", TEXT, 0)
+        furniture = self._furniture(tag, attrs, furniture)
         if tag in REGIONS and not self.in_article:
             self.parents.append(region)
             region = len(self.parents) - 1
         self.in_article += tag == "article"
         self.open.append((tag, furniture, region))
 
+    def is_inside(self, line: int, region: int) -> bool:
+        """Whether a line stands in a region or in one inside it."""
+        at = self.lines[line].region
+        while at > region:  # regions are numbered as they open, so inner ones have higher numbers
+            at = self.parents[at]
+        return at == region
+
     def _close(self, tag: str) -> None:
         while self.open:
             name, _, _ = self.open.pop()
@@ -158,24 +187,34 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not any(line.text for line in page.lines):
+    chars = [sum(len(line.text) for line in page.lines if line.furniture == kind) for kind in (TEXT, NAMED)]
+    in_articles = sum(len(line.text) for line in page.lines if line.furniture == TEXT and line.in_article)
+    has_article = 2 * in_articles > chars[TEXT]
+    # Names alone don't take most of a page's text away, unless an article is left.
+    limit = NAMED if chars[NAMED] > chars[TEXT] and not has_article else TEXT
+    visible = np.array([line.furniture <= limit and line.in_article >= has_article for line in page.lines], dtype=bool)
+    if not visible.any():
         return ""
-    ratios = np.array([line.ratio for line in page.lines])
+    ratios = np.array([line.ratio for line in page.lines]) * visible
     weight = np.convolve(np.ones(len(ratios)), WINDOW)[2:-2]
     smooth = np.convolve(ratios, WINDOW)[2:-2] / weight
-    visible = np.array([bool(line.text) for line in page.lines])
     above = visible & (smooth >= content_threshold(smooth[visible]))
     regions = {line.region for line, high in zip(page.lines, above, strict=True) if high}
     ends: dict[int, tuple[int, int]] = {}  # of each parent: first and last line of its chosen regions
     for i, line in enumerate(page.lines):
-        if line.region in regions:
+        if line.region in regions and (has_article or not line.linked):
             parent = page.parents[line.region]
             ends[parent] = ends.get(parent, (i, i))[0], i
-    between = np.zeros(len(page.lines) + 1, dtype=int)
-    for first, last in ends.values():
-        between[first] += 1
-        between[last + 1] -= 1
-    return "\n".join(line.text for line, inside in zip(page.lines, between.cumsum(), strict=False) if line.text and inside)
+    inside = np.zeros(len(page.lines), dtype=bool)
+    for parent, (first, last) in ends.items():
+        if not has_article:  # short blocks around the long ones, such as a heading, belong to them if they are no links
+            beside = lambda i, parent=parent: visible[i] and not page.lines[i].linked and page.is_inside(i, parent)
+            while first and beside(first - 1):
+                first -= 1
+            while last + 1 < len(page.lines) and beside(last + 1):
+                last += 1
+        inside[first : last + 1] = True
+    return "\n".join(line.text for line, chosen in zip(page.lines, inside & visible, strict=True) if chosen)
 
 
 @F.pandas_udf(StringType())

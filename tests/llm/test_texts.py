@@ -106,6 +106,30 @@ def test_main_text_without_article_keeps_short_blocks_between_long_ones():
     assert html_text.main_text(f"<body>{menu}<div>{table}</div></body>") == "\n".join([long[2], "1", "2", long[3]])
 
 
+LONG = [f"Paragraph {k} has many words, so that it stands out from all menus and short lines of the page." for k in range(3)]
+BODY = "".join(f"<p>{text}</p>" for text in LONG)
+MENU = "<div class='menu'><a href='/'>Home</a></div><ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+
+#: Made-up pages, and the blocks besides the long ones that belong to their main text: before them and after them.
+LAYOUTS = [
+    (f"<div class='content has-sidebar'>{BODY}</div><div class='sidebar'><p>Read more of this.</p></div>", [], []),
+    (f"<div class='single no-comments'>{BODY}</div>", [], []),
+    (f"<div id='page' class='with-banner'><div class='banner'>Buy this.</div>{BODY}</div>", [], []),
+    (f"<h1>Title</h1><div>{BODY}</div>", ["Title"], []),
+    (f"<div><h1>Title</h1></div><div>{BODY}</div><div>The end.</div><div><a href='/next'>Next page</a></div>", ["Title"], ["The end."]),
+    (f"<div class='widget'><h2>Head</h2>{BODY}</div><p>Imprint</p>", ["Head"], ["Imprint"]),
+    (f"<div class='social-wrapper'><article><h1>Title</h1>{BODY}</article></div><p>Not part of it.</p>", ["Title"], []),
+    (f"<main class='related'>{BODY}<p>Bye.</p></main><div id='comments'><article><p>{LONG[0]} I agree.</p></article></div>", [], ["Bye."]),
+    (f"<article>{BODY}</article><div class='comment-list'><article class='comment'>{LONG[1]} Me too.</article></div>", [], []),
+    (f"<table><tr><td><a href='/'>Home</a></td><td><h3>Head</h3>{BODY}</td></tr></table><footer>Imprint</footer>", ["Head"], []),
+]
+
+
+@pytest.mark.parametrize("page, before, after", LAYOUTS)
+def test_main_text_of_layouts(page, before, after):
+    assert html_text.main_text(f"<html><body>{MENU}{page}</body></html>").split("\n") == [*before, *LONG, *after]
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made-up addresses and numbers.
     odd = ["+1 (555) 010-0199 é 4111 1111 1111 1111", "a@b.c_d@e.f 1.2.3.4.5.6.7.8 256.1.1.1", "9" * 30_000, "1 " * 20_000, None]
