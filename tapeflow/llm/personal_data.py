@@ -1,17 +1,18 @@
-"""Personal data in documents: known forms by pattern, other forms by the company they keep.
+"""Personal data and secrets in documents: known forms by pattern, other forms by the company they keep.
 
-E-mail and IP addresses, card and phone numbers in their usual forms are found by regular expressions and
-checked. They are seeds: words that nearly always stand before one kind of them become lexical patterns, and
-what else stands behind such a word is taken for the same kind. New finds count for further patterns, round
-by round. All of it runs as Spark SQL expressions, joins and grouped counts.
+E-mail and IP addresses, card and phone numbers in their usual forms are found by regular expressions and checked.
+Together with things that nothing but a password or key is called, they are seeds. The word before a thing, the word
+behind it and its shape are lexical patterns. A pattern is trusted if nearly all different things that show it are known
+as one kind, and what else shows a trusted context is taken for that kind, which makes more patterns trusted. This goes
+on until nothing new is found. All of it runs as Spark SQL expressions, windows, joins and grouped counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeflow.llm.ordered import KEY, with_key
+from tapeflow.llm.ordered import KEY, with_own
 from tapeflow.session import materialize
 
 #: The seeds' forms. Possessive groups don't recurse, and a match that fails at the start of a run of its
@@ -23,8 +24,24 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: What may be personal data in another form: a word with a digit or `@` in it, and groups of digits behind it.
-CANDIDATE = r"(?<![0-9A-Za-z._%+()@-])(?=[A-Za-z._%+()-]*+[0-9@])[0-9A-Za-z._%+()@-]{6,}+(?:[\x20-][0-9]{2,}+)*+"
+#: All kinds, in the order of their numbers.
+KINDS = [*FORMS, "secret"]
+
+#: What may be personal data in another form: a word with a digit or `@` in it and groups of digits behind it, of some length together.
+MIN_LENGTH = 6
+CANDIDATE = (
+    r"(?<![0-9A-Za-z._%+()@-])(?=[A-Za-z._%+()-]*+[0-9@])"
+    r"[+(]*+[0-9A-Za-z]++(?:[._%+()@-]++[0-9A-Za-z]++)*+(?:[\x20-][0-9]{2,}+)*+"
+)
+
+#: The last word before a candidate and the first behind it, with what stands between.
+WORD_BEFORE, WORD_BEHIND = r"(?<![\p{L}\p{N}])[\p{L}\p{N}]++[^\p{L}\p{N}]*+\z", r"\A[^\p{L}\p{N}]*+[\p{L}\p{N}]++"
+
+#: Seeds of secrets: words in front of them, and the form of a cloud provider's access keys.
+SECRET_WORD, ACCESS_KEY = r"^(?:password|passwd|pwd|secret|token|apikey|key)\s*[=:]", r"^(?:AKIA|ASIA)[0-9A-Z]{16}$"
+
+#: Different things that must show a pattern, and the shares of them that must be of one kind: for words, and for shapes.
+SUPPORT, WORD_PRECISION, SHAPE_PRECISION = 20, 0.9, 0.99
 
 #: A part of an IP address: 0 to 255, with leading zeros or without.
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -51,122 +68,131 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def find_spans(text: Column, pattern: str, keep) -> Column:
-    """Matches of a pattern, from left to right and not overlapping, as an array of (start, end, found).
+def _matches(text: Column, number: int, pattern: str, keep=None) -> Column:
+    """For each match the characters before it (`gap`, from the last one) and in it (`size`), and whether it counts.
 
-    Positions count code points, `end` exclusive. The text between the matches has one piece more than there
-    are matches, so both together give the positions. `keep` says which matches count.
+    The text between the matches has one piece more than there are matches, so both together give the positions.
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(between.alias("between"), found.alias("found"))
-    span = "struct<start: int, end: int, found: string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["between"])
-        end = begin + F.coalesce(F.length(pair["found"]), F.lit(0))
-        new = F.array(F.struct(begin.alias("start"), end.alias("end"), pair["found"].alias("found")).cast(span))
-        kept = F.when(pair["found"].isNotNull() & keep(pair["found"]), F.concat(state["spans"], new)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
-
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
-
-
-def scan(docs: DataFrame) -> DataFrame:
-    """`_key`, `doc_id`, and arrays of spans for each kind and for `candidates`; texts without digits and `@` have none."""
-    text = F.coalesce("text", F.lit(""))
-    digits = text.rlike("[0-9]")
-    nothing = F.array().cast("array<struct<start: int, end: int, found: string>>")
-    spans = {
-        kind: F.when(text.contains("@") if kind == "email" else digits, find_spans(text, form, lambda found, kind=kind: _is_valid(kind, found)))
-        for kind, form in FORMS.items()
-    }
-    before = F.transform(
-        F.when(digits | text.contains("@"), find_spans(text, CANDIDATE, lambda found: F.lit(True))),
-        lambda c: F.struct(
-            c["start"].alias("start"), c["end"].alias("end"), c["found"].alias("found"),
-            F.lower(F.regexp_extract(F.substring(text, F.greatest(c["start"] - 39, F.lit(1)), F.least(c["start"], F.lit(40))), r"(\S+)\s*$", 1)).alias("before"),
-        ),
-    )
-    return docs.select(KEY, "doc_id", *(F.coalesce(s, nothing).alias(kind) for kind, s in spans.items()), before.alias("candidates"))
 
+    def match(piece: Column, i: Column) -> Column:
+        context = {
+            "found": piece["found"],
+            "before": F.lower(F.regexp_extract(piece["between"], WORD_BEFORE, 0)),
+            "behind": F.lower(F.regexp_extract(piece["next"], WORD_BEHIND, 0)),
+        }
+        return F.struct(
+            F.lit(number).alias("kind"), i.alias("at"), F.length(piece["between"]).alias("gap"), F.length(piece["found"]).alias("size"),
+            (keep(piece["found"]) if keep else F.length(piece["found"]) >= MIN_LENGTH).alias("counts"),
+            *((F.lit(None).cast("string") if keep else column).alias(name) for name, column in context.items()),
+        )
+
+    following = F.slice(between, F.lit(2), F.size(found))
+    return F.transform(F.arrays_zip(between.alias("between"), found.alias("found"), following.alias("next")), match)
+
+
+def find_places(docs: DataFrame) -> DataFrame:
+    """All checked forms and candidates: `_key`, `kind` (null for candidates), `start`, `end`, `found`, `before`, `behind`."""
+    text = F.col("text")
+    kinds = [
+        F.when(text.contains("@") if kind == "email" else text.rlike("[0-9]"), _matches(text, n, form, lambda found, kind=kind: _is_valid(kind, found)))
+        for n, (kind, form) in enumerate(FORMS.items())
+    ]
+    kinds.append(F.when(text.rlike("[0-9@]"), _matches(text, len(KINDS), CANDIDATE)))
+    none = F.array().cast("array<struct<kind: int, at: int, gap: int, size: int, counts: boolean, found: string, before: string, behind: string>>")
+    matches = docs.select(KEY, F.explode(F.concat(*(F.coalesce(kind, none) for kind in kinds))).alias("match")).select(KEY, "match.*")
+    so_far = Window.partitionBy(KEY, "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        matches.withColumn("end", F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(so_far).cast("int"))
+        .filter("size is not null and counts")
+        .select(KEY, F.when(F.col("kind") < len(KINDS), F.col("kind")).alias("kind"), (F.col("end") - F.col("size")).alias("start"), "end", "found", "before", "behind")
+    )
 
-def discover(scanned: DataFrame, rounds: int = 3, min_support: int = 20, min_precision: float = 0.9) -> DataFrame:
-    """Further personal data by context: `_key`, `kind`, `start`, `end`.
 
-    A word is a pattern for a kind if, of at least `min_support` different things that stand behind it, a share
-    of `min_precision` or more is known as that kind. What stands behind a pattern gets its kind everywhere in
-    the corpus, and the next round's patterns build on that.
-    """
-    candidate = F.col("candidate")
-    overlaps = lambda span: (span["start"] < candidate["end"]) & (span["end"] > candidate["start"])
-    seed = F.coalesce(*(F.when(F.exists(kind, overlaps), kind) for kind in FORMS))
-    exploded = (
-        scanned.filter(F.size("candidates") > 0)
-        .select(KEY, *FORMS, F.explode("candidates").alias("candidate"))
-        .select(KEY, "candidate.*", seed.alias("seed"))
+def with_seeds(places: DataFrame) -> DataFrame:
+    """The candidates, with the kind of a checked form that they overlap, or of secrets if they are sure to be one, as `seed`."""
+    checked = F.col("kind").isNotNull()
+    from_start = Window.partitionBy(KEY).orderBy("start", ~checked).rowsBetween(Window.unboundedPreceding, -1)
+    from_end = Window.partitionBy(KEY).orderBy(F.desc("start"), checked).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.max(F.when(checked, F.struct("end", "kind"))).over(from_start)
+    later = F.min(F.when(checked, F.struct("start", "kind"))).over(from_end)
+    secret = F.when(F.col("before").rlike(SECRET_WORD) | F.col("found").rlike(ACCESS_KEY), KINDS.index("secret"))
+    return (
+        places.withColumns({"earlier": earlier, "later": later}).filter("kind is null")
+        .withColumn("overlapped", F.when(F.col("earlier.end") > F.col("start"), F.col("earlier.kind")).when(F.col("later.start") < F.col("end"), F.col("later.kind")))
+        .select(KEY, "start", "end", "found", "before", "behind", "overlapped", F.coalesce("overlapped", secret).alias("seed"))
     )
-    instances = materialize(exploded)
-    # The graph's edges: which things stand behind which words, however often.
+
+
+def discover(places: DataFrame) -> DataFrame:
+    """Personal data and secrets beyond the checked forms, which they never overlap: `_key`, `kind`, `start`, `end`."""
+    things = materialize(with_seeds(places))
+    marks = F.regexp_replace("found", "[0-9A-Za-z]+", "")
+    letters = [F.when(F.col("found").rlike(f"[{some}]"), some).otherwise("") for some in ("0-9", "a-z", "A-Z")]
+    shape = F.concat(F.lit("="), *letters, marks, F.length("found").cast("string"))
+    words = [F.when(F.col(name) != "", F.concat(F.lit(sign), F.col(name))) for name, sign in (("before", "<"), ("behind", ">"))]
+    # The graph's edges: which things show which patterns, however often.
     edges = materialize(
-        instances.filter("before != ''").groupBy("before", "found").agg(F.max("seed").alias("seed"))
+        things.select("found", F.explode(F.array(*words, shape)).alias("pattern")).filter("pattern is not null").distinct()
     )
-    known = edges.filter("seed is not null").groupBy("found").agg(F.max("seed").alias("kind"))
-    for _ in range(rounds):
-        counted = edges.join(known, "found", "left").groupBy("before", "kind").count()
-        total = counted.groupBy("before").agg(F.sum("count").alias("total"), F.max(F.when(F.col("kind").isNotNull(), F.struct("count", "kind"))).alias("best"))
-        patterns = total.filter((F.col("total") >= min_support) & (F.col("best.count") >= min_precision * F.col("total")))
-        found = edges.join(patterns.select("before", F.col("best.kind").alias("kind")), "before").groupBy("found").agg(F.max("kind").alias("kind"))
+    known = materialize(things.filter("seed is not null").groupBy("found").agg(F.min("seed").alias("kind")))
+    n, before = known.count(), -1
+    while n > before:
+        kinds = [F.count_if(F.col("kind") == k) for k in range(len(KINDS))]
+        best = F.array_max(F.array(*(F.struct(count.alias("n"), F.lit(k).alias("kind")) for k, count in enumerate(kinds))))
+        needed = F.when(F.col("pattern").startswith("="), SHAPE_PRECISION).otherwise(WORD_PRECISION)
+        trusted = (
+            edges.join(known, "found", "left").groupBy("pattern").agg(F.count("*").alias("total"), best.alias("best"))
+            .filter((F.col("total") >= SUPPORT) & (F.col("best.n") >= needed * F.col("total"))).select("pattern", F.col("best.kind").alias("kind"))
+        )
+        found = edges.join(trusted, "pattern").groupBy("found").agg(F.min("kind").alias("kind"))
         known = materialize(known.unionByName(found.join(known, "found", "left_anti")))
-    return instances.filter("seed is null").join(known, "found").select(KEY, "kind", "start", "end")
+        n, before = known.count(), n
+    return things.filter("overlapped is null").join(known, "found").select(KEY, "kind", "start", "end")
 
 
-def _places(number: int, kind: str) -> Column:
-    return F.transform(kind, lambda span: F.struct(F.lit(number).alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
+def find_in_keyed(docs: DataFrame) -> DataFrame:
+    """Spans of rows that have their `_key` already: `_key`, `kind` (number), `start`, `end`, and whether a checked form gave it (`checked`)."""
+    places = materialize(find_places(docs))
+    checked = places.filter("kind is not null").select(KEY, "kind", "start", "end", F.lit(True).alias("checked"))
+    return checked.unionByName(discover(places).withColumn("checked", F.lit(False)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """`_key` and `doc_id` of every row, plus `base` and `spans`: arrays of (kind number, start, end) in order.
 
-    Kinds are numbered as in `FORMS`. `base` holds the checked forms alone; `spans` also what their contexts
+    Kinds are numbered as in `KINDS`. `base` holds the checked forms alone; `spans` also what their contexts
     led to, which never overlaps them. Positions count code points, `end` exclusive. Every row is kept; null and
-    empty texts have no spans. Rows with the same id, or none, are searched on their own.
+    empty texts have no spans. Rows with the same id, or none, are searched on their own; other columns are ignored.
     """
-    return find_in_keyed(with_key(docs))
-
-
-def find_in_keyed(docs: DataFrame) -> DataFrame:
-    """As `find_personal_data`, for rows that have their `_key` already, so that the result can be joined to them."""
-    scanned = materialize(scan(docs))
-    base = F.concat(*(_places(number, kind) for number, kind in enumerate(FORMS)))
-    number = F.array_position(F.array(*map(F.lit, FORMS)), F.col("kind")).cast("int") - 1
-    added = discover(scanned).groupBy(KEY).agg(F.collect_list(F.struct(number.alias("kind"), "start", "end")).alias("added"))
-    return (
-        scanned.select(KEY, "doc_id", base.alias("base"))
-        .join(added, KEY, "left")
-        .select(KEY, "doc_id", "base", F.sort_array(F.concat("base", F.coalesce("added", F.array().cast("array<struct<kind: int, start: int, end: int>>")))).alias("spans"))
-    )
-
-
-def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; of overlapping ones the first counts."""
-    names = F.array(*(F.lit(f"<{kind}>") for kind in FORMS))
-    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def step(state: Column, span: Column) -> Column:
-        out = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))
-        new = F.struct(span["end"].alias("at"), out.alias("out"))
-        old = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] >= state["at"], new).otherwise(old)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, step, rest)).otherwise(text)
+    docs = with_own(docs)
+    span = F.struct("kind", "start", "end")
+    found = find_in_keyed(docs).groupBy(KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("checked"), span))).alias("base"), F.sort_array(F.collect_list(span)).alias("spans"))
+    none = F.array().cast("array<struct<kind: int, start: int, end: int>>")
+    return docs.select(KEY, "doc_id").join(found, KEY, "left").select(KEY, "doc_id", *(F.coalesce(name, none).alias(name) for name in ("base", "spans")))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """`docs` with the personal data in `text` replaced by its kind, such as `<email>`; a null text stays null."""
-    docs = with_key(docs)
-    found = find_in_keyed(docs).filter(F.size("spans") > 0).select(KEY, "spans")
-    own = [F.col(c) if c != "text" else F.coalesce(redact(F.col("text"), F.col("_spans")), "text").alias("text") for c in docs.columns if c != KEY]
-    return docs.join(found.withColumnRenamed("spans", "_spans"), KEY, "left").select(*own)
+    """`docs` with personal data and secrets in `text` replaced by their kind, such as `<email>`; a null text stays null.
+
+    Where spans overlap, every character of them goes. All other columns stay as they are.
+    """
+    names = docs.columns
+    docs = with_own(docs)
+    before = Window.partitionBy(KEY).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        find_in_keyed(docs).withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0))).filter("end > done")
+        .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("done", F.greatest("start", "done").alias("start"), "end", "kind"))).alias("cuts"))
+    )
+    # With four bytes for each character, a piece is taken out without reading the text before it.
+    wide = F.when(F.col("cuts").isNotNull(), F.encode(F.col("own.text"), "UTF-32"))
+    piece = lambda start, n: F.hex(F.substring(F.col("wide"), start * 4 + 1, n * 4))
+    kinds = F.array(*(F.hex(F.encode(F.lit(f"<{kind}>"), "UTF-32")) for kind in KINDS))
+    kept = F.transform("cuts", lambda cut: F.concat(piece(cut["done"], cut["start"] - cut["done"]), F.get(kinds, cut["kind"])))
+    last = F.element_at("cuts", -1)["end"]
+    mark = F.lit("0000FEFF")  # decoding takes one byte-order mark off
+    redacted = F.decode(F.unhex(F.concat(mark, F.array_join(kept, ""), piece(last, F.length("own.text") - last))), "UTF-32")
+    text = F.when(F.col("wide").isNotNull(), redacted).otherwise(F.col("own.text"))
+    rows = docs.select(KEY, "own").join(cuts, KEY, "left").select("own", "cuts", wide.alias("wide"))
+    return rows.select(*(text.alias("text") if name == "text" else F.col(f"own.`{name}`") for name in names))

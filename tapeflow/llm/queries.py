@@ -108,7 +108,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data; spans are written as `kind:start:end`."""
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    names = F.array(*map(F.lit, personal_data.FORMS))
+    names = F.array(*map(F.lit, personal_data.KINDS))
 
     def written(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")

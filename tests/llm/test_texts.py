@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tapeflow.llm import bpe, html_text, language_model, packing, personal_data, quality, toxicity
+from tapeflow.llm import bpe, html_text, language_model, licenses, near_copies, packing, personal_data, quality, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, ids string, score string"
 TEXTS = ["", None, "It's  a\n\n test ", "x" * 3000, " " * 30_001 + "end", "ñandú 123 !!", "same", "same", " \x1c \t."]
@@ -144,6 +144,36 @@ def test_personal_data_by_form_and_context(spark):
     assert [row.text for row in clean] == ["<phone> é <card>", None]
 
 
+def test_secrets_and_contexts_spread_from_seeds(spark):
+    """Made-up keys and numbers: those behind `password=` teach their shape, and known phone numbers the words around others."""
+    rng = random.Random(12)
+    digits = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n - 1)) + "7"
+    rows = [(k, f"so password={digits(18)} is old") for k in range(400)]
+    rows += [(1000 + k, f"call Ann at +1 555 010 {1000 + k} today") for k in range(60)]
+    rows += [(2000 + k, f"see {digits(18)} there") for k in range(3)] + [(3000, "call Ann at 0555-017 712 today"), (3001, "call 123456 times, page 1234567")]
+    found = {row.doc_id: [tuple(s) for s in row.spans] for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    secret, phone = personal_data.KINDS.index("secret"), personal_data.KINDS.index("phone")
+    assert {str(found[k]) for k in range(400)} == {str([(secret, 12, 30)])}
+    assert {str(found[1000 + k]) for k in range(60)} == {str([(phone, 12, 27)])}
+    assert [found[2000 + k] for k in range(3)] == [[(secret, 4, 22)]] * 3
+    assert [span[0] for span in found[3000]] == [phone] and found[3001] == []
+    assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_operators_keep_columns_of_any_name(spark):
+    names = ["key", "_key", "own", "packed", "repeats", "cuts", "kind", "component", "low", "hits", *toxicity.VOTERS, "score"]
+    rows = [(k, "some words that no other text has " * k, *range(len(names))) for k in range(4)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(f'`{name}` int' for name in names)}")
+    labelled = spark.createDataFrame([("a b", 1), ("c d", 0)], "text string, toxic int")
+    for result in (
+        near_copies.group_near_copies(docs), repeats.remove_repeats(docs), personal_data.redact_documents(docs), toxicity.without_toxic(docs, labelled),
+        licenses.scan_licenses(docs.drop("score")),
+    ):
+        kept = [name for name in names if name in result.columns and name != "score"]
+        assert len(kept) == len(names) - 1
+        assert {tuple(row) for row in result.select(*kept).collect()} == {tuple(range(len(names) - 1))} and result.count() == 4
+
+
 def test_redaction_of_repeated_ids_over_several_partitions(spark):
     # Made-up addresses. Enough rows that the borders between partitions come from a sample.
     rows = [(k // 2, f"{'x' * (k % 50)} user{k}@site.example {k}", None, None) for k in range(20_000)]
