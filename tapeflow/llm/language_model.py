@@ -1,10 +1,10 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The output softmax is factored by classes, which are word endings: the network predicts the next word's class
-from everything before it, and counts over the whole training corpus give the word within its class. So the
-network stays small however many words there are. Every task trains it on its share of the documents with
-truncated backpropagation, and the weights are averaged. Scoring carries the state from a document's first
-word to its last.
+The output softmax is factored by classes, which are word endings: from everything before it, the network predicts
+the next word's class, and then the word among the most frequent ones of that class or that it is another one. Counts
+over the whole training corpus divide what is left for the others. So the network stays small however many words there
+are. Every task trains it on its share of the documents with truncated backpropagation, and the weights are averaged.
+Scoring reads texts in windows and carries the state from a document's first word to its last.
 
 Words too rare for a table that every task can hold get their counts by a join.
 """
@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 from tapeflow.llm.ordered import KEY, with_key
 from tapeflow.session import materialize
 
-#: Frequent words whose counts every task holds, and those with an input vector of their own.
-TABLE_WORDS, INPUT_WORDS = 65_536, 1_000
+#: Frequent words whose counts every task holds, and different words that a task counts before it hands them on.
+TABLE_WORDS, COUNTED_WORDS = 65_536, 200_000
 
-#: Classes: 0 for rare endings, 1 for the end of a text, then one for each frequent ending.
-CLASSES, END = 64, 1
+#: Outputs of each softmax: classes (0 for rare endings, 1 for the end of a text, then one for each frequent ending),
+#: and within a class its words (0 for all others, then one for each frequent word).
+WIDTH, END = 32, 1
 
-#: Size of the network's state, steps of a training window, and texts read side by side at most.
+#: Size of the network's state, steps of a window, and texts read side by side at most.
 STATE, STEPS, LANES = 16, 16, 512
 
-#: Tokens that a task trains on at least; a smaller share is read several times.
-MIN_TRAINED, MAX_PASSES = 400_000, 10
-
 
 class Vocabulary(NamedTuple):
     """What the tasks need to know of the training corpus; its size doesn't grow with the corpus."""
@@ -43,8 +41,9 @@ class Vocabulary(NamedTuple):
     words: dict[bytes, int]  # frequent words by rank
     counts: np.ndarray  # their counts, and last that of text ends
     classes: dict[bytes, int]  # endings with a class of their own
-    class_tokens: np.ndarray  # tokens of each class
-    class_single: np.ndarray  # words of each class that occur once
+    places: np.ndarray  # by rank: the word's class * WIDTH + its output within the class
+    outputs: np.ndarray  # tokens of each output of each class
+    others_once: np.ndarray  # words of each class that occur once and have no output of their own
     tokens: int
     distinct: int
 
@@ -55,11 +54,29 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen = Counter()
     for batch in batches:
-        seen = Counter()
         for text in batch["text"]:
             seen.update(_words(text))
-        yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+            if len(seen) > COUNTED_WORDS:
+                yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+                seen.clear()
+    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())}).astype({"n": "int64"})
+
+
+def most_frequent(counts: DataFrame, n: int) -> list[tuple[bytes, int]]:
+    """At most `n` words (`word`, `c`) by falling count: all whose count is above that of the first word left out.
+
+    The driver gets these words alone, and before them how many words have each of the highest counts. There are
+    far fewer different counts than words: their sum is at most the number of tokens.
+    """
+    least, so_far = 1, 0
+    for c, words in counts.groupBy("c").agg(F.count("*")).orderBy(F.desc("c")).limit(n + 1).collect():
+        so_far += words
+        if so_far > n:
+            least = c + 1
+            break
+    return sorted(((bytes(word), c) for word, c in counts.filter(F.col("c") >= least).collect()), key=lambda row: (-row[1], row[0]))
 
 
 def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
@@ -74,29 +91,36 @@ def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
     )
     texts = training.count()
     endings.sort(key=lambda row: (-row[1], bytes(row[0])))
-    classes = {bytes(row[0]): k + 2 for k, row in enumerate(endings[: CLASSES - 2])}
-    tokens, single = np.zeros(CLASSES), np.zeros(CLASSES)
+    classes = {bytes(row[0]): k + 2 for k, row in enumerate(endings[: WIDTH - 2])}
+    outputs, once = np.zeros((WIDTH, WIDTH)), np.zeros(WIDTH)
     for ending, n, _, ones in endings:
-        tokens[classes.get(bytes(ending), 0)] += n
-        single[classes.get(bytes(ending), 0)] += ones
-    tokens[END] = texts
-    frequent = counts.orderBy(F.desc("c"), "word").limit(TABLE_WORDS).collect()
+        outputs[classes.get(bytes(ending), 0), 0] += n
+        once[classes.get(bytes(ending), 0)] += ones
+    outputs[END, 0] = texts
+    frequent, places, taken = most_frequent(counts, TABLE_WORDS), [], [1] * WIDTH
+    for word, c in frequent:
+        kind = classes.get(word[-2:], 0)
+        places.append(kind * WIDTH + taken[kind] % WIDTH)
+        if taken[kind] < WIDTH:
+            outputs[kind, taken[kind]] = c
+            outputs[kind, 0] -= c
+            once[kind] -= c == 1
+            taken[kind] += 1
     vocabulary = Vocabulary(
-        {bytes(word): k for k, (word, _) in enumerate(frequent)}, np.array([*(c for _, c in frequent), texts]), classes,
-        tokens, single, int(tokens.sum()), sum(row[2] for row in endings) + (texts > 0),
+        {word: k for k, (word, _) in enumerate(frequent)}, np.array([*(c for _, c in frequent), texts]), classes,
+        np.array([*places, END * WIDTH], dtype=np.int32), outputs, once, int(outputs.sum()), sum(row[2] for row in endings) + (texts > 0),
     )
     return vocabulary, counts
 
 
-def within_class(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of what a class gives to one occurrence of a known word, and to all unknown words together.
+def among_others(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """By class, log10 of what "another word" gives to one occurrence of a known word, and to all unknown words together.
 
-    The part for unknown words is the share of words seen once (Good-Turing), kept between 0 and 1.
+    The part for unknown words is the share of words seen once (Good-Turing); it is all if no known word is left.
     """
-    tokens, single = vocabulary.class_tokens, vocabulary.class_single
-    unknown = (single + 0.5) / (tokens + 1)
-    unknown[END] = 0.5 / (tokens[END] + 1)
-    return np.log10((1 - unknown) / np.maximum(tokens, 1)), np.log10(unknown)
+    others = vocabulary.outputs[:, 0]
+    unknown = np.where(others > 0, (vocabulary.others_once + 0.5) / (others + 1), 1)
+    return np.log10(np.maximum(1 - unknown, 1e-9) / np.maximum(others, 1)), np.log10(unknown)
 
 
 class Reader(dict):
@@ -105,7 +129,6 @@ class Reader(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__(vocabulary.words)
         self.vocabulary = vocabulary
-        self.class_of = np.array([vocabulary.classes.get(w[-2:], 0) for w in vocabulary.words] + [END])
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 5 * TABLE_WORDS:
@@ -117,61 +140,95 @@ class Reader(dict):
     def read(self, text: str | None) -> np.ndarray:
         """The text's tokens, its end included as the last rank."""
         words = _words(text)
-        return np.fromiter((*map(self.__getitem__, words), len(self.class_of) - 1), dtype=np.int32, count=len(words) + 1)
-
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        return np.where(tokens < 0, -1 - tokens, self.class_of[np.maximum(tokens, 0)])
+        return np.fromiter((*map(self.__getitem__, words), len(self.vocabulary.words)), dtype=np.int32, count=len(words) + 1)
 
-    def inputs(self, tokens: np.ndarray) -> np.ndarray:
-        """Rows of the input table: frequent words have their own, others that of their class."""
-        return np.where((tokens >= 0) & (tokens < INPUT_WORDS), tokens + CLASSES, self.classes(tokens))
+    def places(self, tokens: np.ndarray) -> np.ndarray:
+        """What the network reads and predicts: class * WIDTH + output within the class."""
+        return np.where(tokens < 0, (-1 - tokens) * WIDTH, self.vocabulary.places[np.maximum(tokens, 0)]).astype(np.int16)
 
 
 def new_weights(vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Input table, recurrent weights of gates and candidate, output weights, and output bias (the classes' frequencies)."""
+    """Input table, recurrent weights of gates and candidate, and weights and bias of the softmaxes.
+
+    The first softmax is over classes, the others over the words of each. Biases start as the frequencies.
+    """
     random = np.random.default_rng(2)
-    shapes = [(CLASSES + INPUT_WORDS, 3 * STATE), (STATE, 2 * STATE), (STATE, STATE), (STATE, CLASSES)]
+    shapes = [(WIDTH * WIDTH, 3 * STATE), (STATE, 2 * STATE), (STATE, STATE), (1 + WIDTH, WIDTH, STATE)]
     weights = [random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
     weights[0][:, :STATE] -= 1  # at first the state changes slowly
-    share = (vocabulary.class_tokens + 0.5) / (vocabulary.class_tokens + 0.5).sum()
-    return [*weights, np.log(share).astype(np.float32)]
-
+    outputs = vocabulary.outputs
+    shares = np.vstack([outputs.sum(axis=1) + 0.5, np.where((outputs > 0) | (np.arange(WIDTH) == 0), outputs + 0.5, 0)])
+    with np.errstate(divide="ignore"):
+        bias = np.log(shares / shares.sum(axis=1, keepdims=True))
+    return [*weights, np.maximum(bias, -1e4).astype(np.float32)[:, :, None]]
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
-
-def step(weights: list[np.ndarray], x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step of the gated recurrent unit for several texts: new state, gates and candidate."""
-    table, gates, candidate = weights[:3]
-    a = table[x]
-    zr = _sigmoid(a[:, : 2 * STATE] + h @ gates)
+def step(weights: list[np.ndarray], a: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One step of the gated recurrent unit for several texts, given their rows of the input table: new state, gates and candidate."""
+    _, gates, candidate = weights[:3]
+    zr = 0.5 + 0.5 * np.tanh(0.5 * (a[:, : 2 * STATE] + h @ gates))
     z, r = zr[:, :STATE], zr[:, STATE:]
     n = np.tanh(a[:, 2 * STATE :] + (r * h) @ candidate)
     return h + z * (n - h), z, r, n
 
 
-def log_softmax(weights: list[np.ndarray], h: np.ndarray) -> np.ndarray:
-    logits = h @ weights[3] + weights[4]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, fresh: np.ndarray, h: np.ndarray):
+def _choices(places: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray]]:
+    """The softmaxes that tokens in order of `places` go through: which tokens, which softmax, and the right outputs."""
+    classes = places // WIDTH
+    yield slice(None), 0, classes
+    starts = np.flatnonzero(np.diff(classes, prepend=-1)).tolist()
+    for a, b in zip(starts, [*starts[1:], len(places)], strict=True):
+        if classes[a] != END:  # the end is alone in its class
+            yield slice(a, b), 1 + int(classes[a]), places[a:b] % WIDTH
+
+
+def _softmax(weights: list[np.ndarray], number: int, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logits less their maximum, their exponentials, and the sum of these; one column for each state."""
+    logits = weights[3][number] @ states.T + weights[4][number]
+    logits -= logits.max(axis=0)
+    shares = np.exp(logits)
+    return logits, shares, shares.sum(axis=0)
+
+
+def log_shares(weights: list[np.ndarray], states: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """log P(output) of each token, given the states after the tokens before it."""
+    order = np.argsort(places, kind="stable")
+    states, places, found = states[order], places[order], np.zeros(len(places), dtype=np.float32)
+    for part, number, right in _choices(places):
+        logits, _, total = _softmax(weights, number, states[part])
+        found[part] += logits[right, np.arange(len(right))] - np.log(total)
+    result = np.empty_like(found)
+    result[order] = found
+    return result
+
+
+def _output_gradients(weights: list[np.ndarray], states: np.ndarray, places: np.ndarray, real: np.ndarray):
+    """Gradients of the mean log-loss over the `real` tokens: of the softmaxes' weights and biases, and of the states."""
+    order = np.argsort(places, kind="stable")
+    sorted_states, places, share = states[order], places[order], real[order] / np.float32(max(real.sum(), 1))
+    d_output, d_bias, d_sorted = np.zeros_like(weights[3]), np.zeros_like(weights[4]), np.zeros_like(states)
+    for part, number, right in _choices(places):
+        _, error, total = _softmax(weights, number, sorted_states[part])
+        error /= total
+        error[right, np.arange(len(right))] -= 1
+        error *= share[part]
+        d_output[number], d_bias[number] = error @ sorted_states[part], error.sum(axis=1, keepdims=True)
+        d_sorted[part] += error.T @ weights[3][number]
+    d_states = np.empty_like(states)
+    d_states[order] = d_sorted
+    return d_output, d_bias, d_states
+
+
+def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, fresh: np.ndarray, real: np.ndarray, h: np.ndarray):
     """Gradients of the mean log-loss over a window (steps, lanes), and the state after it."""
-    _, gates, candidate, output, _ = weights
-    kept = []
+    table, gates, candidate = weights[:3]
+    kept, a = [], table[x]
     for t in range(len(x)):
         before = h * ~fresh[t][:, None]
-        h, z, r, n = step(weights, x[t], before)
+        h, z, r, n = step(weights, a[t], before)
         kept.append((before, h, z, r, n))
-    states = np.concatenate([k[1] for k in kept])
-    error = np.exp(log_softmax(weights, states))
-    error[np.arange(len(error)), y.ravel()] -= 1
-    error /= len(error)
-    d_output, d_bias = states.T @ error, error.sum(axis=0)
-    from_output = (error @ output.T).reshape(len(x), -1, STATE)
-    d_gates, d_candidate = np.zeros_like(gates), np.zeros_like(candidate)
+    d_output, d_bias, from_output = _output_gradients(weights, np.concatenate([k[1] for k in kept]), y.ravel(), real.ravel())
+    from_output = from_output.reshape(len(x), -1, STATE)
     d_inputs = np.empty((*x.shape, 3 * STATE), dtype=np.float32)
     back = np.zeros_like(h)
     for t in reversed(range(len(x))):
@@ -182,70 +239,83 @@ def _gradients(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray, fresh: n
         through = dn @ candidate.T
         dr = through * before * r * (1 - r)
         d_inputs[t] = np.concatenate([dz, dr, dn], axis=1)
-        d_candidate += (r * before).T @ dn
-        d_gates += before.T @ d_inputs[t][:, : 2 * STATE]
         back = (d * (1 - z) + through * r + d_inputs[t][:, : 2 * STATE] @ gates.T) * ~fresh[t][:, None]
+    d_inputs = d_inputs.reshape(-1, 3 * STATE)
+    before, r = (np.concatenate([k[i] for k in kept]) for i in (0, 3))
+    d_gates, d_candidate = before.T @ d_inputs[:, : 2 * STATE], (r * before).T @ d_inputs[:, 2 * STATE :]
     rows = x.ravel()
     order = np.argsort(rows, kind="stable")
-    first = np.flatnonzero(np.r_[True, np.diff(rows[order]) > 0])
-    d_table = np.zeros_like(weights[0])
-    d_table[rows[order][first]] = np.add.reduceat(d_inputs.reshape(-1, 3 * STATE)[order], first, axis=0)
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    d_table = np.zeros_like(table)
+    d_table[rows[order][first]] = np.add.reduceat(d_inputs[order], first, axis=0)
     return [d_table, d_gates, d_candidate, d_output, d_bias], h
 
 
+def _windows(starts: np.ndarray, sizes: np.ndarray, tokens: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the next tokens of each lane that isn't at its end, and which of them are inside the lane.
+
+    Lanes are stretches of one array of tokens, longest first; so memory doesn't depend on the longest one. A window
+    has `STEPS` steps, or more where few lanes are left, up to `tokens` in all.
+    """
+    at = 0
+    while active := np.searchsorted(-sizes, -at, side="left"):
+        steps = at + np.arange(max(STEPS, tokens // active))[:, None]
+        yield starts[:active] + np.minimum(steps, sizes[:active] - 1), steps < sizes[:active]
+        at += len(steps)
+
+
+def _joined(texts: list[np.ndarray], reader: Reader) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one array: what the network predicts, what it reads before that, and where a text begins."""
+    y = reader.places(np.concatenate(texts))
+    fresh = np.zeros(len(y), dtype=bool)
+    fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
+    return y, np.r_[y[-1:], y[:-1]], fresh  # a text's end is what is read before the next one
+
+
 def train(weights: list[np.ndarray], texts: list[np.ndarray], reader: Reader, rate: float = 0.005) -> list[np.ndarray]:
-    """Train on the texts by truncated backpropagation (Adam); the state goes on from window to window."""
+    """Train on every token by truncated backpropagation (Adam); the state goes on from window to window."""
     weights = [w.copy() for w in weights]
-    tokens = np.concatenate(texts)
-    fresh = np.zeros(len(tokens), dtype=bool)
-    fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
-    x, y = reader.inputs(np.r_[tokens[-1:], tokens[:-1]]), reader.classes(tokens)
-    lanes = int(np.clip(len(tokens) // 2_000, 1, LANES))
-    long = len(tokens) // lanes
-    x, y, fresh = (a[: lanes * long].reshape(lanes, long).T for a in (x, y, fresh))
-    mean, spread, done = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(int(np.clip(MIN_TRAINED // len(tokens), 1, MAX_PASSES))):
-        h = np.zeros((lanes, STATE), dtype=np.float32)
-        for at in range(0, long, STEPS):
-            window = slice(at, at + STEPS)
-            gradients, h = _gradients(weights, x[window], y[window], fresh[window], h)
-            done += 1
-            for w, m, s, g in zip(weights, mean, spread, gradients, strict=True):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                w -= rate * (m / (1 - 0.9**done)) / (np.sqrt(s / (1 - 0.99**done)) + 1e-8)
+    y, x, fresh = _joined(texts, reader)
+    lanes = int(np.clip(len(y) // 2_000, 1, LANES))
+    borders = len(y) * np.arange(lanes + 1) // lanes
+    sizes = np.diff(borders)
+    longest_first = np.argsort(-sizes, kind="stable")
+    mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    h = np.zeros((lanes, STATE), dtype=np.float32)
+    for done, (window, real) in enumerate(_windows(borders[longest_first], sizes[longest_first]), 1):
+        gradients, h = _gradients(weights, x[window], y[window], fresh[window], real, h[: window.shape[1]])
+        for w, m, s, g in zip(weights, mean, spread, gradients, strict=True):
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            w -= rate / (1 - 0.9**done) * m / (np.sqrt(s / (1 - 0.99**done)) + 1e-8)
     return weights
 
 
-def class_scores(weights: list[np.ndarray], texts: list[np.ndarray], reader: Reader) -> np.ndarray:
-    """For each text, the sum of log10 P(class | everything before) over its tokens.
+def output_scores(weights: list[np.ndarray], texts: list[np.ndarray], reader: Reader) -> np.ndarray:
+    """For each text, the sum of log10 P(output | everything before) over its tokens.
 
     Texts are read side by side, one behind the other in the same lane; each starts from an empty state.
     """
     lanes = min(LANES, len(texts))
-    ends, assigned = np.zeros(lanes, dtype=np.int64), [[] for _ in range(lanes)]
+    sizes, assigned = np.zeros(lanes, dtype=np.int64), [[] for _ in range(lanes)]
     for k in sorted(range(len(texts)), key=lambda k: -len(texts[k])):
-        lane = int(ends.argmin())
+        lane = int(sizes.argmin())
         assigned[lane].append(k)
-        ends[lane] += len(texts[k])
-    order = np.argsort(-ends)
-    total = np.zeros(len(texts))
-    x, y, text = (np.zeros((ends.max(), lanes), dtype=np.int32) for _ in range(3))
-    fresh = np.zeros((ends.max(), lanes), dtype=bool)
-    start = reader.inputs(np.array([len(reader.class_of) - 1]))
-    for column, lane in enumerate(order):
-        at = 0
-        for k in assigned[lane]:
-            to = at + len(texts[k])
-            x[at:to, column] = np.r_[start, reader.inputs(texts[k][:-1])]
-            y[at:to, column], text[at:to, column], fresh[at, column] = reader.classes(texts[k]), k, True
-            at = to
-    active = lanes - np.searchsorted(np.sort(ends), np.arange(ends.max()), side="right")
-    h = np.zeros((lanes, STATE), dtype=np.float32)
-    for t, n in enumerate(active):
-        h = step(weights, x[t, :n], h[:n] * ~fresh[t, :n, None])[0]
-        logs = log_softmax(weights, h)[np.arange(n), y[t, :n]]
-        total[text[t, :n]] += logs  # the texts of one step are different
+        sizes[lane] += len(texts[k])
+    longest_first = np.argsort(-sizes, kind="stable")
+    in_order = [k for lane in longest_first for k in assigned[lane]]
+    sizes = sizes[longest_first]
+    y, x, fresh = _joined([texts[k] for k in in_order], reader)
+    text = np.repeat(in_order, [len(texts[k]) for k in in_order])
+    total, h = np.zeros(len(texts)), np.zeros((lanes, STATE), dtype=np.float32)
+    for window, real in _windows(np.cumsum(sizes) - sizes, sizes, LANES * STEPS):
+        h, states, inputs, begins = h[: window.shape[1]], [], weights[0][x[window]], fresh[window]
+        for t in range(len(window)):
+            h = step(weights, inputs[t], h * ~begins[t][:, None])[0]
+            states.append(h)
+        inside = real.ravel()
+        logs = log_shares(weights, np.concatenate(states)[inside], y[window].ravel()[inside])
+        total += np.bincount(text[window].ravel()[inside], logs, len(texts))
     return total / np.log(10)
 
 
@@ -292,9 +362,10 @@ def fit(training: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
 
         learned = materialize(part.select("text").mapInPandas(learn, "weights binary, tokens long"))
         groups = max(1, int(learned.rdd.getNumPartitions() ** 0.5))
-        averaged = learned.repartition(groups).mapInPandas(_average, "weights binary, tokens long").toPandas()
-        for row in _average(iter([averaged])):
-            weights = _unpack(row["weights"][0], weights)
+        for n in (groups, 1):
+            learned = learned.repartition(n).mapInPandas(_average, "weights binary, tokens long")
+        for row in learned.collect():  # one row, or none without texts
+            weights = _unpack(row["weights"], weights)
     return weights
 
 
@@ -317,11 +388,9 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         plain, weights = shared.value
         vocabulary = Vocabulary(*plain)
         reader = Reader(vocabulary)
-        known, unknown = within_class(vocabulary)
-        if not vocabulary.counts[-1]:
-            known[END] = 0.0
-        log_count = np.log10(np.maximum(vocabulary.counts, 1))
-        word_score = log_count + known[reader.class_of]
+        kind, output = np.divmod(vocabulary.places, WIDTH)
+        word_score = np.where(output > 0, 0, np.log10(np.maximum(vocabulary.counts, 1)) + among_others(vocabulary)[0][kind])
+        word_score[-1] = 0
         base = np.log10(vocabulary.counts + 1)
         for batch in batches:
             if not len(batch):
@@ -332,7 +401,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
                 "_key": batch[KEY], "doc_id": batch["doc_id"].astype("Int64"), "n_tokens": [len(t) for t in texts],
                 "n_known": [int((vocabulary.counts[t] > 0).sum()) for t in inside],
                 "base": [base[t].sum() for t in inside],
-                "inner": class_scores(weights, texts, reader) + [word_score[t].sum() for t in inside],
+                "inner": output_scores(weights, texts, reader) + [word_score[t].sum() for t in inside],
             })
 
     def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -347,7 +416,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
             kinds = [vocabulary.classes.get(w[-2:], 0) for w in words]
             yield pd.DataFrame({"word": words, "_key": keys, "n": numbers, "kind": kinds})
 
-    known, unknown = (F.array(*map(F.lit, values.tolist())) for values in within_class(vocabulary))
+    known, unknown = (F.array(*map(F.lit, values.tolist())) for values in among_others(vocabulary))
     c, n, kind = F.col("c"), F.col("n"), F.col("kind")
     rare = (
         docs.select(KEY, "text").mapInPandas(rare_words, "word binary, _key long, n int, kind int")

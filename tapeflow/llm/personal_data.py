@@ -185,14 +185,18 @@ def redact_documents(docs: DataFrame) -> DataFrame:
         find_in_keyed(docs).withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0))).filter("end > done")
         .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("done", F.greatest("start", "done").alias("start"), "end", "kind"))).alias("cuts"))
     )
-    # With four bytes for each character, a piece is taken out without reading the text before it.
-    wide = F.when(F.col("cuts").isNotNull(), F.encode(F.col("own.text"), "UTF-32"))
-    piece = lambda start, n: F.hex(F.substring(F.col("wide"), start * 4 + 1, n * 4))
     kinds = F.array(*(F.hex(F.encode(F.lit(f"<{kind}>"), "UTF-32")) for kind in KINDS))
-    kept = F.transform("cuts", lambda cut: F.concat(piece(cut["done"], cut["start"] - cut["done"]), F.get(kinds, cut["kind"])))
-    last = F.element_at("cuts", -1)["end"]
     mark = F.lit("0000FEFF")  # decoding takes one byte-order mark off
-    redacted = F.decode(F.unhex(F.concat(mark, F.array_join(kept, ""), piece(last, F.length("own.text") - last))), "UTF-32")
-    text = F.when(F.col("wide").isNotNull(), redacted).otherwise(F.col("own.text"))
-    rows = docs.select(KEY, "own").join(cuts, KEY, "left").select("own", "cuts", wide.alias("wide"))
+
+    def redacted(wide: Column) -> Column:
+        """The text without its cuts. `wide` has four bytes for each character: a piece is taken out without reading the text before it."""
+        piece = lambda start, n: F.hex(F.substring(wide, start * 4 + 1, n * 4))
+        kept = F.transform("cuts", lambda cut: F.concat(piece(cut["done"], cut["start"] - cut["done"]), F.get(kinds, cut["kind"])))
+        last = F.element_at("cuts", -1)["end"]
+        return F.decode(F.unhex(F.concat(mark, F.array_join(kept, ""), piece(last, F.length("own.text") - last))), "UTF-32")
+
+    # As the variable of a lambda the wide text is made once a row; as a column it would be copied for every cut.
+    wide = F.array(F.encode(F.col("own.text"), "UTF-32"))
+    text = F.when(F.col("cuts").isNotNull(), F.get(F.transform(wide, redacted), 0)).otherwise(F.col("own.text"))
+    rows = docs.select(KEY, "own").join(cuts, KEY, "left")
     return rows.select(*(text.alias("text") if name == "text" else F.col(f"own.`{name}`") for name in names))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -144,6 +145,14 @@ def test_personal_data_by_form_and_context(spark):
     assert [row.text for row in clean] == ["<phone> é <card>", None]
 
 
+def test_redaction_takes_linear_time(spark):
+    # Made-up addresses. Copying the text for every find would take minutes.
+    docs = spark.createDataFrame([(1, " ".join(f"é u{k}@site.example" for k in range(60_000)))], "doc_id long, text string")
+    start = time.monotonic()
+    assert personal_data.redact_documents(docs).first().text == " ".join(["é <email>"] * 60_000)
+    assert time.monotonic() - start < 40
+
+
 def test_secrets_and_contexts_spread_from_seeds(spark):
     """Made-up keys and numbers: those behind `password=` teach their shape, and known phone numbers the words around others."""
     rng = random.Random(12)
