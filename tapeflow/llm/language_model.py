@@ -276,7 +276,7 @@ def train(weights: list[np.ndarray], texts: list[np.ndarray], reader: Reader, ra
     """Train on every token by truncated backpropagation (Adam); the state goes on from window to window."""
     weights = [w.copy() for w in weights]
     y, x, fresh = _joined(texts, reader)
-    lanes = int(np.clip(len(y) // 2_000, 1, LANES))
+    lanes = int(np.clip(len(y) // 1_000, 1, LANES))
     borders = len(y) * np.arange(lanes + 1) // lanes
     sizes = np.diff(borders)
     longest_first = np.argsort(-sizes, kind="stable")
