@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeflow.session import materialize
+from tapeflow.session import materialize, stored
 
 #: Lake file names of trade logs: prefix, symbol key (which may hold underscores), session and kind.
 TRADE_FILE = r"^.*?__(.+)__(\d{8}_\d{6})__ticks_simple\.parquet$"
@@ -18,9 +18,10 @@ def numbered_trades(ticks: DataFrame) -> DataFrame:
     """Trades with a time, price and size, each row of a file once, with their place `n` among their session's."""
     valid = F.col("utc_now").isNotNull() & F.col("price").isNotNull() & F.col("size").isNotNull()
     trades = (
-        ticks.where(valid).dropDuplicates(["source_file", "row_in_file"])
+        ticks.where(valid)
         .select("source_file", "row_in_file", F.floor(F.col("row_in_file") / SLICE).alias("part"),
                 F.unix_micros("utc_now").alias("at"), F.struct("price", "size", "side").alias("trade"))
+        .repartition("source_file", "part").dropDuplicates(["source_file", "part", "row_in_file"])
     )
     in_part = Window.partitionBy("source_file", "part").orderBy("row_in_file")
     earlier = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,8 +51,8 @@ def overlapping_sessions(ticks: DataFrame, run: int = 20, skew_seconds: int = 5)
     Trades are shared if they lie in a stretch of at least `run` consecutive trades that equal consecutive trades of the
     other session one by one, with times at most `skew_seconds` apart. `partners` counts the other sessions.
 
-    Only sessions whose times meet another session's are compared. Their stretches meet by content and time in a plain
-    equality join, so sessions are never paired as such.
+    Only sessions whose times meet another session's are compared, and of their stretches only those whose content
+    several sessions have. These meet by content and time in a plain equality join, so sessions are never paired as such.
     """
     skew = skew_seconds * 1_000_000
     key = F.regexp_extract("source_file", TRADE_FILE, 1)
@@ -64,10 +65,15 @@ def overlapping_sessions(ticks: DataFrame, run: int = 20, skew_seconds: int = 5)
         (F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("first") - skew)
         | (F.lead("first").over(by_start) <= F.col("last") + skew)
     )
-    near = sessions.where("trades > 0").withColumn("meets", meets).where("meets").select("source_file", "symbol_key")
+    near = sessions.where("trades > 0").withColumn("meets", meets).where("meets").select("source_file")
 
     width = 10 * skew
-    found = materialize(stretches(trades.join(near.select("source_file"), "source_file", "left_semi"), run)).join(near, "source_file")
+    found = materialize(stretches(trades.join(near, "source_file", "left_semi"), run)).withColumn("symbol_key", key)
+    session = F.xxhash64("source_file")
+    several = found.groupBy("symbol_key", "content").agg(F.min(session).alias("one"), F.max(session).alias("other")).where("one <> other")
+    # Stored, so that Spark knows its size and, while it is small, doesn't move the stretches with all their times.
+    several = stored(several.select("symbol_key", "content"), "shared-stretches")
+    found = found.join(several, ["symbol_key", "content"], "left_semi")
     start = F.get("times", F.lit(0))
     mine = found.withColumn("span", F.floor(start / width))
     theirs = found.select(
