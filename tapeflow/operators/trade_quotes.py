@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeflow.operators.quotes import quote_fields
 from tapeflow.schemas import TRADE_TICKS
+from tapeflow.session import stored
 
 BOOK = ["bid", "ask", "bid_size", "ask_size"]
 MICROS_PER_HOUR = 3_600_000_000
@@ -19,12 +20,16 @@ def trades_with_quotes(ticks: DataFrame, quotes: DataFrame, symbol: str | None =
     before the first quote has nulls. Trades and quotes are put in order within an hour of a symbol, so that a
     symbol with much of the data is spread over its hours; the last quote of the hours before comes from a
     table of one row per symbol and hour.
+
+    Dumps are parsed once and the quotes stored. Those that don't count are left out only when read back, as Spark would
+    otherwise parse every dump several times over for the filter.
     """
     known = F.col("symbol").isNotNull() & F.col("utc_now").isNotNull()
     if symbol:
         known &= F.col("symbol") == F.lit(symbol)
     hour = F.floor(F.unix_micros("utc_now") / F.lit(MICROS_PER_HOUR)).alias("hour")
-    book = quote_fields(quotes.where(known)).where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+    book = stored(quote_fields(quotes.where(known)).select("symbol", "utc_now", "source_file", "row_in_file", *BOOK), "quotes")
+    book = book.where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
     quoted = book.select("symbol", hour, "utc_now", F.struct("utc_now", "source_file", "row_in_file", *BOOK).alias("quote"))
     traded = ticks.where(known).select("symbol", hour, "utc_now", F.struct(*TRADE_TICKS.fieldNames()).alias("trade"))
     rows = traded.unionByName(quoted, allowMissingColumns=True)

@@ -36,3 +36,11 @@ def test_only_shared_stretches_are_compared(spark, monkeypatch):
     found = {r.source_file: r.shared_trades for r in overlaps.overlapping_sessions(ticks_of(spark, 4)).collect()}
     assert found == {NAME.format(0): 30, NAME.format(1): 30, NAME.format(2): 0, NAME.format(3): 0}
     assert kept == [11]  # stretches of 20 among 30 trades
+
+
+def test_quote_dumps_are_parsed_once(spark):
+    dump = "Quote {Bid=99, BidSize=1, Ask=101, AskSize=2 }"
+    quotes = spark.createDataFrame([(START, "S", dump, "q", 0), (START, "S", "null", "q", 1)], QUOTE_DUMPS)
+    found = trades_with_quotes(ticks_of(spark, trades=3), quotes)
+    assert "BidSize=" not in plan_of(found)
+    assert [(r.bid, r.ask, r.quote_age) for r in found.orderBy("row_in_file").collect()] == [(99.0, 101.0, float(n)) for n in range(3)]
