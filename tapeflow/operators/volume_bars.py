@@ -15,7 +15,8 @@ def volume_bars(ticks: DataFrame, bar_size: int = 1000, symbol: str | None = Non
     contracts in each. Rows without a symbol, time or positive finite size are dropped.
 
     Running volumes are summed within an hour of a symbol and start from the volume of the hours before, so that a
-    busy symbol is spread over its hours.
+    busy symbol is spread over its hours. Trades are numbered there as well: bars then tell first from last by a number
+    and are summed up in a hash table, without sorting the trades again.
     """
     size = F.col("size")
     rows = ticks.where(F.col("symbol").isNotNull() & F.col("utc_now").isNotNull() & (size > 0) & (size < float("inf")))
@@ -23,13 +24,15 @@ def volume_bars(ticks: DataFrame, bar_size: int = 1000, symbol: str | None = Non
         rows = rows.where(F.col("symbol") == F.lit(symbol))
     rows = rows.withColumn("hour", F.floor(F.unix_micros("utc_now") / MICROS_PER_HOUR))
     order = ["utc_now", "source_file", "row_in_file"]
-    so_far = Window.partitionBy("symbol", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_hour = Window.partitionBy("symbol", "hour").orderBy(*order)
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy("symbol", "hour").agg(F.sum(size).alias("volume")).select(
         "symbol", "hour", F.coalesce(F.sum("volume").over(earlier), F.lit(0.0)).alias("before"))
-    rows = rows.withColumn("upto", F.sum(size).over(so_far)).join(hours, ["symbol", "hour"])
+    rows = rows.withColumns({"upto": F.sum(size).over(so_far), "place": F.row_number().over(in_hour)}).join(hours, ["symbol", "hour"])
     stop = F.col("before") + F.col("upto")
-    rows = rows.select("symbol", "price", "side", F.struct(*order).alias("at"), (stop - size).alias("start"), stop.alias("stop"))
+    at = F.shiftleft("hour", 32) + F.col("place")
+    rows = rows.select("symbol", "price", "side", "utc_now", at.alias("at"), (stop - size).alias("start"), stop.alias("stop"))
 
     bars = F.sequence(F.floor(F.col("start") / bar_size), F.ceil(F.col("stop") / bar_size) - 1)
     parts = rows.withColumn("bar_no", F.explode(bars))
@@ -38,7 +41,7 @@ def volume_bars(ticks: DataFrame, bar_size: int = 1000, symbol: str | None = Non
     of_side = lambda side: F.sum(F.when(F.col("side") == side, F.col("contracts")).otherwise(0.0))
     price = F.when(~F.isnan("price"), F.col("price"))
     return parts.groupBy("symbol", "bar_no").agg(
-        F.min("at.utc_now").alias("first_utc"), F.max("at.utc_now").alias("last_utc"),
+        F.min("utc_now").alias("first_utc"), F.max("utc_now").alias("last_utc"),
         F.min_by("price", "at").alias("open_price"), F.max(price).alias("high_price"), F.min(price).alias("low_price"),
         F.max_by("price", "at").alias("close_price"), F.sum("contracts").alias("contracts_total"),
         of_side("BUY").alias("contracts_buy"), of_side("SELL").alias("contracts_sell"),

@@ -44,3 +44,9 @@ def test_quote_dumps_are_parsed_once(spark):
     found = trades_with_quotes(ticks_of(spark, trades=3), quotes)
     assert "BidSize=" not in plan_of(found)
     assert [(r.bid, r.ask, r.quote_age) for r in found.orderBy("row_in_file").collect()] == [(99.0, 101.0, float(n)) for n in range(3)]
+
+
+def test_volume_bars_sum_trades_without_sorting_them_again(spark):
+    bars = volume_bars(ticks_of(spark))
+    assert "SortAggregate" not in plan_of(bars)
+    assert [(r.open_price, r.close_price, r.trades_count) for r in bars.collect()] == [(100.0, 101.0, 30)]
