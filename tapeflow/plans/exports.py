@@ -47,7 +47,7 @@ def sequential_dataset(spark: SparkSession, data_dir: str, symbol: str | None =
 def _export(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
     """Write the lines as log files of one kind and return the lines of those files."""
     out = out_dir or new_work_dir(spark, f"raw-{kind}")
-    write_log_files(lines, out)
+    write_log_files(lines, out, in_ranges=True)
     return read_log_lines(spark, out, glob=f"*__{kind}.csv")
 
 

@@ -50,3 +50,10 @@ def test_volume_bars_sum_trades_without_sorting_them_again(spark):
     bars = volume_bars(ticks_of(spark))
     assert "SortAggregate" not in plan_of(bars)
     assert [(r.open_price, r.close_price, r.trades_count) for r in bars.collect()] == [(100.0, 101.0, 30)]
+
+
+def test_exported_rows_are_moved_once(spark):
+    lines = export_tick_lines(ticks_of(spark, trades=2).unionAll(ticks_of(spark, trades=2)))
+    hashed = [part.split(")")[0] for part in plan_of(lines).split("hashpartitioning(")[1:]]
+    assert not any("row_in_file" in keys for keys in hashed)
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
