@@ -57,3 +57,11 @@ def test_exported_rows_are_moved_once(spark):
     hashed = [part.split(")")[0] for part in plan_of(lines).split("hashpartitioning(")[1:]]
     assert not any("row_in_file" in keys for keys in hashed)
     assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+
+
+def test_capture_times_are_matched_once(spark):
+    texts = ["2026-03-27T07:00:09.3817316Z", "2026-03-27T07:00:09.5Z", "2026-03-27T07:00:09Z", "2026-02-30T07:00:09Z", "2026-03-27T07:00:09.Z", "NA"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_capture_time(F.col("t")).alias("t"))
+    assert plan_of(times).count(r"(\d{4}-") == 1
+    at = datetime.datetime(2026, 3, 27, 7, 0, 9)
+    assert [r.t for r in times.collect()] == [at.replace(microsecond=381731), at.replace(microsecond=500000), at, None, None, None]
