@@ -7,8 +7,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeflow.functions.text import csv_field
 from tapeflow.functions.timecols import parse_capture_time
 from tapeflow.operators import overlaps
+from tapeflow.operators.lake_checks import row_difference
 from tapeflow.operators.rawlog import export_tick_lines
 from tapeflow.operators.trade_quotes import trades_with_quotes
 from tapeflow.operators.volume_bars import volume_bars
@@ -65,3 +67,19 @@ def test_capture_times_are_matched_once(spark):
     assert plan_of(times).count(r"(\d{4}-") == 1
     at = datetime.datetime(2026, 3, 27, 7, 0, 9)
     assert [r.t for r in times.collect()] == [at.replace(microsecond=381731), at.replace(microsecond=500000), at, None, None, None]
+
+
+def test_only_rows_of_places_that_differ_are_moved(spark):
+    left = ticks_of(spark, 4)
+    found = row_difference(left, left.where("source_file != '{}' or row_in_file > 0".format(NAME.format(2))))
+    assert {r.source_file: (r.left_rows, r.right_rows, r.left_only, r.right_only) for r in found.collect()} == {
+        NAME.format(k): (30, 29, 1, 0) if k == 2 else (30, 30, 0, 0) for k in range(4)}
+    picks = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
+    assert picks and all("BroadcastHashJoin" in line for line in picks)
+
+
+def test_texts_without_line_ends_are_not_translated(spark):
+    texts = ["plain", 'a,"b"', "a\r\nb", "a\n,", "", None]
+    fields = spark.createDataFrame([(t,) for t in texts], "t string").select(csv_field(F.col("t")).alias("t"))
+    assert plan_of(fields).count("RLIKE") == 0
+    assert [r.t for r in fields.collect()] == ["plain", '"a,""b"""', "a  b", '"a ,"', "", ""]
